@@ -47,11 +47,13 @@ def run_sql(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
