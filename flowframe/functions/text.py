@@ -7,7 +7,7 @@ shuffle and works unchanged on streams.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters Python's str.split() treats as whitespace: ASCII tab to
@@ -46,42 +46,46 @@ def _quote_regex(s: str) -> str:
     return "".join("\\" + c if not c.isalnum() else c for c in s)
 
 
-def _runs(sorted_items: Column, same) -> Column:
-    """Start indexes of the runs of equal neighbours in a sorted array."""
-    n = F.size(sorted_items)
+def _run_starts(sorted_col: str, same) -> Column:
+    """Start indexes of the runs of equal neighbours in a sorted array column."""
+    arr = F.col(sorted_col)
+    n = F.size(arr)
     idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-    return F.when(n > 0, F.filter(idx, lambda i: (i == 0) | ~same(F.get(sorted_items, i),
-                                                                F.get(sorted_items, i - 1)))) \
+    return F.when(n > 0, F.filter(idx, lambda i: (i == 0) | ~same(F.get(arr, i), F.get(arr, i - 1)))) \
             .otherwise(F.array().cast("array<int>"))
 
 
-def term_counts(toks: Column) -> Column:
-    """Map of token -> occurrences, computed by sorting (O(n log n) per text)."""
-    s = F.array_sort(toks)
-    starts = _runs(s, lambda a, b: a == b)
-    n = F.size(s)
-    entries = F.transform(starts, lambda st, j: F.struct(
-        F.get(s, st).alias("key"),
-        (F.coalesce(F.get(starts, j + 1), n) - st).cast("bigint").alias("value")))
-    return F.map_from_entries(entries)
-
+# The sorted array and its run starts are kept as columns of their own
+# projection: referenced from inside a lambda, an expression would be
+# re-evaluated for every element, turning O(n log n) into O(n^2 log n).
 
-def top_term(toks: Column) -> Column:
-    """Most frequent token and its count; ties go to the token seen first.
-
-    Returns ``struct<word string, count int>``; both fields are null for a
-    text without tokens.
-    """
-    pairs = F.transform(toks, lambda w, i: F.struct(w.alias("w"), i.alias("p")))
-    s = F.array_sort(pairs)
-    starts = _runs(s, lambda a, b: a["w"] == b["w"])
-    n = F.size(s)
+def with_term_counts(df: DataFrame, tokens_col: str, out: str = "terms") -> DataFrame:
+    """Add ``out``: map of token -> occurrences, by sorting the tokens
+    (O(n log n) per row, no shuffle)."""
+    df = df.withColumn("__sorted", F.sort_array(F.col(tokens_col)))
+    df = df.withColumn("__starts", _run_starts("__sorted", lambda a, b: a == b))
+    srt, starts = F.col("__sorted"), F.col("__starts")
+    entries = F.transform(starts, lambda st, j: F.struct(
+        F.get(srt, st).alias("key"),
+        (F.coalesce(F.get(starts, j + 1), F.size(srt)) - st).cast("bigint").alias("value")))
+    return df.withColumn(out, F.map_from_entries(entries)).drop("__sorted", "__starts")
+
+
+def with_top_term(df: DataFrame, tokens_col: str, word: str = "top_word",
+                  count: str = "top_count") -> DataFrame:
+    """Add the most frequent token and its count; ties go to the token seen
+    first.  Both are null for a row without tokens."""
+    pairs = F.transform(F.col(tokens_col), lambda w, i: F.struct(w.alias("w"), i.alias("p")))
+    df = df.withColumn("__sorted", F.sort_array(pairs))
+    df = df.withColumn("__starts", _run_starts("__sorted", lambda a, b: a["w"] == b["w"]))
+    srt, starts = F.col("__sorted"), F.col("__starts")
     cands = F.transform(starts, lambda st, j: F.struct(
-        (F.coalesce(F.get(starts, j + 1), n) - st).alias("c"),
-        (-F.get(s, st)["p"]).alias("np"),
-        F.get(s, st)["w"].alias("w")))
-    best = F.array_max(cands)
-    return F.struct(best["w"].alias("word"), best["c"].cast("int").alias("count"))
+        (F.coalesce(F.get(starts, j + 1), F.size(srt)) - st).alias("c"),
+        (-F.get(srt, st)["p"]).alias("np"),
+        F.get(srt, st)["w"].alias("w")))
+    df = df.withColumn("__best", F.array_max(cands))
+    return (df.withColumn(word, F.col("__best.w")).withColumn(count, F.col("__best.c").cast("int"))
+              .drop("__sorted", "__starts", "__best"))
 
 
 def char_length(text: Column) -> Column:
