@@ -42,7 +42,7 @@ class CountSum(Accumulator):
         self.result_schema = f"{count_name} bigint, {sum_name} {sum_type}"
 
     def partial(self, group):
-        v = group[self.column]
+        v = group[self.column].astype("Int64")
         return {"n": len(group), "s": v.sum(), "has": int(v.notna().sum())}
 
     def merge(self, states):
