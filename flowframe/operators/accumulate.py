@@ -1,11 +1,12 @@
 """User-defined aggregates in accumulator style, vectorised with pandas.
 
-An :class:`Accumulator` says how to build a partial state from a batch of a
-group's rows, how to merge partial states, and how to read the final value.
-:func:`aggregate` runs it in two phases like Spark's built-in aggregates:
-partial states per task (``mapInPandas``), a shuffle of those small states,
-then a merge per key (``applyInPandas``).  A hot key therefore ships one
-state per input batch, never all of its rows, to the merging task.
+An :class:`Accumulator` says how to build partial states from a batch of
+rows, how to merge partial states, and how to read final values - each step
+working on whole pandas frames grouped by key, so one Python call serves
+thousands of groups.  :func:`aggregate` runs it in two phases like Spark's
+built-in aggregates: partial states per Arrow batch (``mapInPandas``), a
+shuffle of those small states by key, then one merge per shuffled partition.
+A hot key therefore ships one small state per input batch, never its rows.
 """
 
 from __future__ import annotations
@@ -17,39 +18,50 @@ from pyspark.sql import DataFrame
 
 
 class Accumulator:
-    """Subclass and define the schemas and the three steps."""
+    """Subclass and define the schemas and the three vectorised steps."""
 
     state_schema: str = ""   # DDL of the state columns
     result_schema: str = ""  # DDL of the result columns
 
-    def partial(self, group: pd.DataFrame) -> dict:
+    def partial(self, rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        """Keys plus state columns, one row per key present in ``rows``."""
         raise NotImplementedError
 
-    def merge(self, states: pd.DataFrame) -> dict:
+    def merge(self, states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        """Keys plus merged state columns, one row per key."""
         raise NotImplementedError
 
-    def result(self, state: dict) -> dict:
+    def result(self, merged: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        """Keys plus result columns."""
         raise NotImplementedError
 
 
+def _group(df: pd.DataFrame, keys: list[str]):
+    return df.groupby(keys, dropna=False, sort=False)
+
+
 class CountSum(Accumulator):
-    """Row count and sum of a column (null when the column is all null)."""
+    """Row count and sum of an integer column (null when all values are null)."""
 
-    def __init__(self, column: str, count_name: str = "cnt", sum_name: str = "total",
-                 sum_type: str = "bigint"):
+    def __init__(self, column: str, count_name: str = "cnt", sum_name: str = "total"):
         self.column, self.count_name, self.sum_name = column, count_name, sum_name
-        self.state_schema = f"n bigint, s {sum_type}, has bigint"
-        self.result_schema = f"{count_name} bigint, {sum_name} {sum_type}"
+        self.state_schema = "n bigint, s bigint, has bigint"
+        self.result_schema = f"{count_name} bigint, {sum_name} bigint"
 
-    def partial(self, group):
-        v = group[self.column].astype("Int64")
-        return {"n": len(group), "s": v.sum(), "has": int(v.notna().sum())}
+    def partial(self, rows, keys):
+        v = rows[self.column].astype("Int64")
+        frame = rows[keys].assign(__v=v, __has=v.notna().astype("int64"))
+        g = _group(frame, keys)
+        return g.agg(n=("__v", "size"), s=("__v", "sum"), has=("__has", "sum")).reset_index()
 
-    def merge(self, states):
-        return {"n": states["n"].sum(), "s": states["s"].sum(), "has": states["has"].sum()}
+    def merge(self, states, keys):
+        return _group(states, keys)[["n", "s", "has"]].sum().reset_index()
 
-    def result(self, state):
-        return {self.count_name: state["n"], self.sum_name: state["s"] if state["has"] else None}
+    def result(self, merged, keys):
+        out = merged[keys].copy()
+        out[self.count_name] = merged["n"]
+        out[self.sum_name] = merged["s"].astype("Int64").where(merged["has"] > 0, pd.NA)
+        return out
 
 
 class Mean(Accumulator):
@@ -60,15 +72,18 @@ class Mean(Accumulator):
         self.state_schema = "s double, n bigint"
         self.result_schema = f"{name} double"
 
-    def partial(self, group):
-        v = group[self.column].dropna().astype("float64")
-        return {"s": float(v.sum()), "n": len(v)}
+    def partial(self, rows, keys):
+        frame = rows[keys].assign(__v=rows[self.column].astype("float64"))
+        frame = frame[frame["__v"].notna()]
+        return _group(frame, keys).agg(s=("__v", "sum"), n=("__v", "size")).reset_index()
 
-    def merge(self, states):
-        return {"s": states["s"].sum(), "n": states["n"].sum()}
+    def merge(self, states, keys):
+        return _group(states, keys)[["s", "n"]].sum().reset_index()
 
-    def result(self, state):
-        return {self.name: state["s"] / state["n"] if state["n"] else None}
+    def result(self, merged, keys):
+        out = merged[keys].copy()
+        out[self.name] = (merged["s"] / merged["n"]).where(merged["n"] > 0)
+        return out
 
 
 def _key_schema(df: DataFrame, keys: Sequence[str]) -> str:
@@ -80,22 +95,22 @@ def aggregate(df: DataFrame, keys: Sequence[str], acc: Accumulator) -> DataFrame
     """Apply ``acc`` per key in two phases; returns ``keys + result columns``."""
     keys = list(keys)
     key_ddl = _key_schema(df, keys)
-    state_ddl = f"{key_ddl}, {acc.state_schema}"
+    state_cols = [c.strip().split()[0] for c in acc.state_schema.split(",")]
+    result_cols = [c.strip().split()[0] for c in acc.result_schema.split(",")]
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            if pdf.empty:
-                continue
-            rows = []
-            for key, grp in pdf.groupby(keys, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                rows.append({**dict(zip(keys, key)), **acc.partial(grp)})
-            yield pd.DataFrame(rows)
-
-    def final(states: pd.DataFrame) -> pd.DataFrame:
-        head = {k: states[k].iloc[0] for k in keys}
-        return pd.DataFrame([{**head, **acc.result(acc.merge(states))}])
+            if not pdf.empty:
+                yield acc.partial(pdf, keys)[keys + state_cols]
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The states of this shuffle partition are small (one per key and
+        # input batch), so they are merged together in one frame.
+        frames = [b for b in batches if not b.empty]
+        if frames:
+            merged = acc.merge(pd.concat(frames, ignore_index=True), keys)
+            yield acc.result(merged, keys)[keys + result_cols]
 
     cols = keys + [c for c in df.columns if c not in keys]
-    return (df.select(*cols).mapInPandas(partials, state_ddl)
-              .groupBy(*keys).applyInPandas(final, f"{key_ddl}, {acc.result_schema}"))
+    states = df.select(*cols).mapInPandas(partials, f"{key_ddl}, {acc.state_schema}")
+    return states.repartition(*keys).mapInPandas(final, f"{key_ddl}, {acc.result_schema}")

@@ -157,7 +157,10 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment
     for name, r in running.items():
         out[name] = _combine(r.kind, F.col(f"__loc_{name}"), F.col(f"__car_{name}"))
     result = joined.withColumns(out)
-    return result.drop(*[c for c in result.columns if c.startswith("__")])
+    helpers = [KEY, SEG, "__pos", "__kk", "__kseg", "__carry"]
+    helpers += [f"__lag{i}" for i in range(1, n + 1)]
+    helpers += [f"__loc_{name}" for name in running] + [f"__car_{name}" for name in running]
+    return result.drop(*[c for c in helpers if c in result.columns])
 
 
 def keyed_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
