@@ -17,6 +17,7 @@ import os
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from flowframe.functions import jsondoc as J
 from flowframe.functions import text as T
@@ -296,7 +297,7 @@ SELECT CASE WHEN country IS NULL OR lower(trim(country)) = '' THEN 'unknown' ELS
 """
 
 
-@F.pandas_udf("n_chars int, n_bytes int")
+@F.pandas_udf(StructType([StructField("n_chars", IntegerType()), StructField("n_bytes", IntegerType())]))
 def doc_lengths(docs: pd.Series) -> pd.DataFrame:
     """Code points and UTF-8 bytes of each text (vectorised over a batch)."""
     return pd.DataFrame({"n_chars": docs.str.len().astype("Int32"),

@@ -426,3 +426,19 @@ def message_relay(spark: SparkSession, tables_dir: str, target_topic: str = "rel
     out = os.path.join(base, "topic")
     run_available(stream, os.path.join(base, "checkpoint"), path=out)
     return spark.read.parquet(out)
+
+
+def consume_records(spark: SparkSession, records_folder: str, sink_dir: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume a folder of topic records as a stream into a Parquet sink,
+    keeping each record once.  The query's checkpoint lives beside the sink,
+    so calling this again after a stop resumes from the committed offsets:
+    files already consumed are not read again and new ones are picked up."""
+    from flowframe.sources.topic import RECORD_DDL
+    reader = spark.readStream.schema(RECORD_DDL)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = distinct_records(reader.parquet(records_folder))
+    out = os.path.join(sink_dir, "records")
+    run_available(stream, os.path.join(sink_dir, "checkpoint"), path=out)
+    return spark.read.schema(RECORD_DDL).parquet(out)

@@ -206,3 +206,110 @@ PURCHASE_RUNNING_TOTAL_SQL = """
 SELECT purchase_id, name, sum(price::DOUBLE) OVER (PARTITION BY name ORDER BY purchase_id) AS running_total
 FROM purchases
 """
+
+
+# ---------------------------------------------------------------- messages and SQL
+
+PURCHASE_DDL = "purchase_id bigint, ts timestamp, name string, price float"
+PURCHASE_COLUMNS = ["purchase_id", "ts", "name", "price"]
+# Text formats carry times with microseconds and an explicit UTC offset.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+JSON_OPTIONS = {"timestampFormat": TIME_FORMAT, "ignoreNullFields": "false"}
+CSV_OPTIONS = {"timestampFormat": TIME_FORMAT, "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _publish_and_read(spark: SparkSession, messages: DataFrame, purpose: str) -> DataFrame:
+    """Send ``value`` messages keyed by purchase id to a topic sink and read
+    the topic back."""
+    from flowframe.session import scratch_dir
+    from flowframe.sources import topic
+    import os
+    folder = os.path.join(scratch_dir(spark, purpose), "topic")
+    topic.publish(messages, "purchases", key=F.col("purchase_id").cast("string").cast("binary"),
+                  value=F.col("value"), folder=folder)
+    return topic.read_topic(spark, "purchases", folder=folder)
+
+
+def purchase_json_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish purchases as JSON messages and parse them back with the
+    declared schema (null price as JSON null)."""
+    p = _purchases(spark, tables_dir)
+    msgs = p.select(F.to_json(F.struct(*PURCHASE_COLUMNS), JSON_OPTIONS).cast("binary").alias("value"),
+                    "purchase_id")
+    back = _publish_and_read(spark, msgs, "purchase-json")
+    return (back.select(F.from_json(F.col("value").cast("string"), PURCHASE_DDL, JSON_OPTIONS).alias("r"))
+                .select("r.*"))
+
+
+def purchase_csv_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish purchases as one CSV line per message and parse them back
+    with the declared schema (null as an empty field)."""
+    p = _purchases(spark, tables_dir)
+    msgs = p.select(F.to_csv(F.struct(*PURCHASE_COLUMNS), CSV_OPTIONS).cast("binary").alias("value"),
+                    "purchase_id")
+    back = _publish_and_read(spark, msgs, "purchase-csv")
+    return (back.select(F.from_csv(F.col("value").cast("string"), PURCHASE_DDL, CSV_OPTIONS).alias("r"))
+                .select("r.*"))
+
+
+def purchase_avro_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish purchases as Avro records of a flat schema and decode them."""
+    from flowframe.sources import avro
+    p = _purchases(spark, tables_dir).select(*PURCHASE_COLUMNS)
+    schema = avro.avro_schema(p, "Purchase", nullable={"price"})
+    msgs = avro.encode(p, schema, keep=["purchase_id"])
+    back = _publish_and_read(spark, msgs, "purchase-avro")
+    return avro.decode(back, schema, ddl=PURCHASE_DDL)
+
+
+_ROUND_TRIP_SQL = "SELECT purchase_id, ts, name, price FROM purchases"
+PURCHASE_JSON_MESSAGES_SQL = _ROUND_TRIP_SQL
+PURCHASE_CSV_MESSAGES_SQL = _ROUND_TRIP_SQL
+PURCHASE_AVRO_MESSAGES_SQL = _ROUND_TRIP_SQL
+
+
+SHOP_TOTALS_QUERY = """
+SELECT name, count(*) AS purchases, sum(CAST(price AS DOUBLE)) AS total, max(price) AS max_price
+FROM {purchases} GROUP BY name
+"""
+
+
+def shop_totals_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, total and largest price per shop through a SQL query over
+    the registered table; the (small) result is what a client fetches."""
+    return spark.sql(SHOP_TOTALS_QUERY, purchases=_purchases(spark, tables_dir))
+
+
+def fetch(df: DataFrame):
+    """Hand a result to the client row by row, one partition at a time."""
+    return df.toLocalIterator()
+
+
+SHOP_TOTALS_SQL_SQL = SHOP_TOTALS_QUERY.format(purchases="purchases").replace(
+    "count(*) AS purchases", "count(*)::BIGINT AS purchases")
+
+
+def purchase_ttl_running_total(spark: SparkSession, tables_dir: str, ttl_ms: int = 60_000) -> DataFrame:
+    """Running total per shop in arrival order, computed by a stateful stream
+    whose per-shop state expires after ``ttl_ms`` of processing time without
+    updates (an idle shop then starts again).  The table is consumed as a
+    stream; rows are emitted as they are processed."""
+    import os
+    from flowframe.session import scratch_dir
+    from flowframe.streaming.runner import run_until_idle, use_rocksdb_state
+    from flowframe.streaming.stateful import RunningTotal
+    from flowframe.tables import read_table_stream
+    use_rocksdb_state(spark)
+    base = scratch_dir(spark, "ttl-running-total")
+    stream = (read_table_stream(spark, tables_dir, "purchases").select("purchase_id", "name", "price")
+              .groupBy("name")
+              .transformWithStateInPandas(RunningTotal("name", "purchase_id", "price", ttl_ms=ttl_ms),
+                                          "purchase_id bigint, name string, running_total double",
+                                          "Append", "ProcessingTime"))
+    out = os.path.join(base, "totals")
+    run_until_idle(stream, os.path.join(base, "checkpoint"), path=out)
+    return spark.read.schema("purchase_id bigint, name string, running_total double").parquet(out)
+
+
+PURCHASE_TTL_RUNNING_TOTAL_SQL = PURCHASE_RUNNING_TOTAL_SQL

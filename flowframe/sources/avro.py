@@ -102,12 +102,21 @@ def _decode_value(t: str, buf: bytes, i: int):
     raise ValueError(f"unsupported Avro type {t}")
 
 
+_BUILTIN: dict[int, bool] = {}
+
+
 def _builtin_avro(spark: SparkSession) -> bool:
-    try:
-        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroFileFormat")
-        return True
-    except Exception:
-        return False
+    """Whether Spark's Avro functions are loaded (checked by analysing a
+    one-row expression; no job runs)."""
+    key = id(spark)
+    if key not in _BUILTIN:
+        try:
+            from pyspark.sql.avro.functions import to_avro
+            spark.range(1).select(to_avro(F.struct(F.col("id")))).schema
+            _BUILTIN[key] = True
+        except Exception:
+            _BUILTIN[key] = False
+    return _BUILTIN[key]
 
 
 def _is_null(v) -> bool:
@@ -125,8 +134,9 @@ def encode(df: DataFrame, schema_json: str, value_col: str = "value",
         return df.select(*keep, to_avro(F.struct(*cols), schema_json).alias(value_col))
     fields = _fields(schema_json)
     ts_cols = [f for f, t, _ in fields if t == "timestamp-micros"]
-    prepared = df.select(*keep, *[F.unix_micros(F.col(f)).alias(f) if f in ts_cols else F.col(f)
-                                  for f, _, _ in fields])
+    prepared = df.select(*[F.col(k).alias(f"__keep{i}") for i, k in enumerate(keep)],
+                         *[F.unix_micros(F.col(f)).alias(f) if f in ts_cols else F.col(f)
+                           for f, _, _ in fields])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -142,7 +152,7 @@ def encode(df: DataFrame, schema_json: str, value_col: str = "value",
                         parts.append(b"\x02")
                     parts.append(_encode_value(t, v))
                 datums.append(b"".join(parts))
-            yield pd.DataFrame({**{k: pdf[k] for k in keep}, value_col: datums})
+            yield pd.DataFrame({**{k: pdf[f"__keep{i}"] for i, k in enumerate(keep)}, value_col: datums})
 
     types = dict(df.dtypes)
     ddl = ", ".join([f"`{k}` {types[k]}" for k in keep] + [f"`{value_col}` binary"])

@@ -11,6 +11,7 @@ record is processed twice by an idempotent sink and none is lost.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -61,3 +62,50 @@ def rows_dropped_by_watermark(progress: list[dict]) -> int:
         for op in p.get("stateOperators", []) or []:
             total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     return total
+
+
+def run_until_idle(stream: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str = "parquet",
+                   output_mode: str = "append",
+                   batch_sink: Callable[[DataFrame, int], None] | None = None,
+                   timeout_s: float = 900.0, poll_s: float = 0.1) -> list[dict]:
+    """Process everything available, then stop.
+
+    For stateful queries in processing-time mode, which keep scheduling
+    (empty) batches to expire state and so never end by themselves under
+    ``availableNow``: the query is stopped once the source reports no more
+    data and a batch has run without input rows.
+    """
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+              .trigger(processingTime="1 second"))
+    if batch_sink is not None:
+        writer = writer.foreachBatch(batch_sink)
+    else:
+        writer = writer.format(fmt).option("path", path)
+    query = writer.start()
+    deadline = time.monotonic() + timeout_s
+    try:
+        while not query.awaitTermination(poll_s):
+            last = query.lastProgress
+            status = query.status
+            idle = (last is not None and int(last["numInputRows"]) == 0
+                    and not status["isDataAvailable"] and not status["isTriggerActive"])
+            if idle:
+                break
+            if time.monotonic() > deadline:
+                raise StreamTimeout(f"stream did not finish within {timeout_s} s")
+    finally:
+        if query.isActive:
+            query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return [json.loads(p.json) if hasattr(p, "json") else dict(p) for p in query.recentProgress]
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keyed state of the stateful processors lives in RocksDB (required by
+    state time-to-live and timers); set only when no provider is configured."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    rocks = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, rocks)
