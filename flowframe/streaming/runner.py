@@ -11,7 +11,6 @@ record is processed twice by an idempotent sink and none is lost.
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -67,38 +66,28 @@ def rows_dropped_by_watermark(progress: list[dict]) -> int:
 def run_until_idle(stream: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str = "parquet",
                    output_mode: str = "append",
                    batch_sink: Callable[[DataFrame, int], None] | None = None,
-                   timeout_s: float = 900.0, poll_s: float = 0.1) -> list[dict]:
-    """Process everything available, then stop.
-
-    For stateful queries in processing-time mode, which keep scheduling
-    (empty) batches to expire state and so never end by themselves under
-    ``availableNow``: the query is stopped once the source reports no more
-    data and a batch has run without input rows.
+                   timeout_s: float = 900.0) -> list[dict]:
+    """Process everything available, then stop, for stateful queries whose
+    state has a time-to-live.
+
+    Such queries normally keep scheduling batches without data to expire
+    state, so they never end under ``availableNow``.  Batches without data are
+    switched off for this query only (the setting is recorded in the query's
+    checkpoint when it starts); expired state is still never returned, it is
+    only removed later.
     """
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-              .trigger(processingTime="1 second"))
-    if batch_sink is not None:
-        writer = writer.foreachBatch(batch_sink)
-    else:
-        writer = writer.format(fmt).option("path", path)
-    query = writer.start()
-    deadline = time.monotonic() + timeout_s
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    spark = stream.sparkSession
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
     try:
-        while not query.awaitTermination(poll_s):
-            last = query.lastProgress
-            status = query.status
-            idle = (last is not None and int(last["numInputRows"]) == 0
-                    and not status["isDataAvailable"] and not status["isTriggerActive"])
-            if idle:
-                break
-            if time.monotonic() > deadline:
-                raise StreamTimeout(f"stream did not finish within {timeout_s} s")
+        return run_available(stream, checkpoint, path=path, fmt=fmt, output_mode=output_mode,
+                             batch_sink=batch_sink, timeout_s=timeout_s)
     finally:
-        if query.isActive:
-            query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-    return [json.loads(p.json) if hasattr(p, "json") else dict(p) for p in query.recentProgress]
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def use_rocksdb_state(spark) -> None:
