@@ -54,7 +54,7 @@ def _norm(v):
             return None
         if v.is_integer() and abs(v) < 2**53:
             return int(v)
-        return round(v, 6)
+        return float(f"{round(v, 6):.12g}")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -64,7 +64,7 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), 6)
+        return _norm(float(v))
     try:
         import datetime
         if isinstance(v, datetime.datetime):
