@@ -355,11 +355,12 @@ def play_text_show(spark: SparkSession, tables_dir: str, rows: int = 20) -> Data
 
 def term_frequencies(msgs: DataFrame) -> DataFrame:
     """``partition, offset, word, count`` per message after removing
-    punctuation; counting sorts each message's tokens, without a shuffle."""
-    toks = msgs.select("partition", "offset", T.tokens(T.strip_punctuation(F.col("text"))).alias("toks"))
-    counted = T.with_term_counts(toks, "toks", "terms")
-    return (counted.select("partition", "offset", F.explode("terms").alias("word", "count"))
-                   .select("partition", "offset", "word", F.col("count").cast("bigint")))
+    punctuation.  Tokens are exploded and counted with a grouped aggregate;
+    map-side partial aggregation reduces each task's tokens to distinct
+    (message, word) pairs before the shuffle."""
+    toks = T.tokens(T.strip_punctuation(F.col("text")))
+    return (msgs.select("partition", "offset", F.explode(toks).alias("word"))
+                .groupBy("partition", "offset", "word").agg(F.count("*").alias("count")))
 
 
 def message_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
