@@ -315,3 +315,27 @@ def contact_data_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CONTACT_DATA_LENGTHS_SQL = "SELECT id, length(data)::INT AS n_chars, octet_length(encode(data))::INT AS n_bytes FROM contacts"
+
+
+def contact_name_pieces_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact names split on 'i' by a Python table function registered for
+    SQL and applied with ``LATERAL`` to every contact."""
+    from flowframe.operators import udfs
+    udfs.register(spark)
+    fields(_contacts(spark, tables_dir)).createOrReplaceTempView("contact_names")
+    return spark.sql("SELECT c.id, p.pos, p.piece FROM contact_names c, LATERAL split_pieces(c.name, 'i') p")
+
+
+CONTACT_NAME_PIECES_SQL_SQL = CONTACT_NAME_SPLIT_SQL
+
+
+def contact_top2_table_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two largest phone numbers per country by a two-phase table aggregate
+    (best rows per batch, merged per country)."""
+    from flowframe.operators import udfs
+    rows = fields(_contacts(spark, tables_dir)).filter(F.col("country").isNotNull() & F.col("tel").isNotNull())
+    return udfs.top_n_rows(rows.select("country", "tel", "id"), ["country"], "tel", 2, ["id"]) \
+               .select("country", "rank", "tel")
+
+
+CONTACT_TOP2_TABLE_AGGREGATE_SQL = CONTACT_TOP2_TEL_SQL

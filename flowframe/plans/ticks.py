@@ -8,6 +8,7 @@ blocks of tick ids).
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,3 +123,28 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY tick_id) AS k
 SELECT key, ((k - 1) // 2)::BIGINT AS window_no, min(tick_id) AS first_tick_id, sum(v)::BIGINT AS v_sum
 FROM r GROUP BY ALL HAVING count(*) = 2
 """
+
+
+def _window_stats(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    k, start, end = key
+    v = rows["v"]
+    return pd.DataFrame({"key": [k], "window_start": [start], "window_end": [end], "ticks": [len(rows)],
+                         "v_sum": pd.array([v.sum() if v.notna().any() else None], dtype="Int64"),
+                         "first_tick_id": [rows["tick_id"].min()]})
+
+
+def tick_window_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A function over each key's 5-second event-time windows and all their
+    rows: tick count, sum of v and first tick id per window."""
+    t = _ticks(spark, tables_dir).withColumn("ts", F.timestamp_millis("t"))
+    from flowframe.operators import udfs
+    return udfs.apply_per_window(t.select("key", "ts", "v", "tick_id"), ["key"], F.window("ts", "5 seconds"),
+                                 _window_stats, "key string, window_start timestamp, window_end timestamp, "
+                                                "ticks bigint, v_sum bigint, first_tick_id bigint")
+
+
+TICK_WINDOW_APPLY_SQL = """
+SELECT key, make_timestamp((t - t % 5000) * 1000) AS window_start, make_timestamp((t - t % 5000 + 5000) * 1000) AS window_end,
+       count(*)::BIGINT AS ticks, sum(v)::BIGINT AS v_sum, min(tick_id) AS first_tick_id
+FROM ticks GROUP BY ALL
+"""
