@@ -42,20 +42,26 @@ def word_counts_stream(ids: DataFrame) -> DataFrame:
 
 
 def generated_word_count_stream(spark: SparkSession, tables_dir: str, sink_dir: str | None = None) -> DataFrame:
-    """Word counts over the word-id stream in update mode: every micro-batch
-    appends the counts it changed, tagged with the batch id, and the final
-    count of a word is its latest update."""
+    """Running word counts over the word-id stream, emitted after every row.
+
+    A keyed stateful processor keeps each word's count between micro-batches
+    and emits ``seq, word, count`` for every input row (the update stream);
+    the final count of a word is its value at its last row.
+    """
+    from flowframe.streaming.runner import use_rocksdb_state
+    from flowframe.streaming.stateful import RunningTotal
+    use_rocksdb_state(spark)
     base = sink_dir or scratch_dir(spark, "word-count-stream")
-    updates = os.path.join(base, "updates")
-    stream = word_counts_stream(read_table_stream(spark, tables_dir, "word_ids"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(updates, f"batch={batch_id}"))
-
-    run_available(stream, os.path.join(base, "checkpoint"), output_mode="update", batch_sink=sink)
-    log = spark.read.schema("word string, count bigint, batch_id bigint").parquet(updates)
-    return log.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    ids = read_table_stream(spark, tables_dir, "word_ids")
+    words = (ids.filter(F.col("word_id").between(0, len(WORDS) - 1))
+                .select("seq", lookup(F.col("word_id")).alias("word"), F.lit(1).alias("one")))
+    updates = (words.groupBy("word")
+               .transformWithStateInPandas(RunningTotal("word", "seq", "one", "count"),
+                                           "seq bigint, word string, count double", "Append", "None"))
+    out = os.path.join(base, "updates")
+    run_available(updates, os.path.join(base, "checkpoint"), path=out)
+    log = spark.read.schema("seq bigint, word string, count double").parquet(out)
+    return log.groupBy("word").agg(F.max_by("count", "seq").cast("bigint").alias("count"))
 
 
 GENERATED_WORD_COUNT_STREAM_SQL = WORD_ID_LOOKUP_SQL.replace(
