@@ -180,3 +180,28 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], segm
                   **aggs: Running) -> DataFrame:
     """Running aggregates per key (see :class:`Running`)."""
     return keyed_scan(df, keys, order, segment, running=aggs)
+
+
+# Rows of the hottest key per segment that adaptive segments aim for.
+TARGET_SEGMENT_ROWS = 1_000_000
+
+
+def adaptive_segment(df: DataFrame, keys: Sequence[str], order_value: Column,
+                     target_rows: int = TARGET_SEGMENT_ROWS, min_width: int = 1) -> Column:
+    """A segment column sized from the data.
+
+    One aggregation (partial per task, one row per key, then one row in
+    all) finds the key with the most rows and the span of its ordering
+    values; the width is chosen so that this key's segments hold about
+    ``target_rows`` rows each.  Every other key is smaller, so no segment of
+    any key is expected to exceed that size.  ``order_value`` must be numeric
+    and increase with the scan order (e.g. ``unix_micros(ts)`` or an id).
+    """
+    per_key = df.groupBy(*keys).agg(F.count("*").alias("n"), F.min(order_value).alias("lo"),
+                                    F.max(order_value).alias("hi"))
+    top = per_key.agg(F.max(F.struct("n", (F.col("hi") - F.col("lo")).alias("span"))).alias("t")).first()
+    width = min_width
+    if top is not None and top["t"] is not None and top["t"]["n"]:
+        n, span = top["t"]["n"], top["t"]["span"] or 0
+        width = max(min_width, int(span * target_rows // n) + 1)
+    return F.floor(order_value / F.lit(width)).cast("bigint")

@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from flowframe.functions import text as T
 from flowframe.functions.timefn import hour_of_day_utc
-from flowframe.operators.scan import Running, keyed_scan, number_segment
+from flowframe.operators.scan import Running, adaptive_segment, keyed_scan
 from flowframe.session import scratch_dir
 from flowframe.sources import files
 from flowframe.tables import read_table
 
-# Per-user scans are split into days of the log's epoch-millisecond time.
-DAY_MS = 86_400_000
 WS = T.WHITESPACE_CLASS
 
 
@@ -52,7 +50,7 @@ def phases(log: DataFrame, marker: str = "Submit Downgrade") -> DataFrame:
     or after its time (rows with equal times share the value).
 
     Flags are first summed per ``(user, ts)``; a reverse running sum over those
-    per-time totals, split into days, gives the phase, which is joined back to
+    per-time totals, split into time segments sized from the data, gives the phase, which is joined back to
     the rows on ``(user, ts)`` - a join key that does not concentrate on one
     user.
     """
@@ -60,7 +58,7 @@ def phases(log: DataFrame, marker: str = "Submit Downgrade") -> DataFrame:
                .select("user_id", "ts", "page",
                        F.when(F.col("page") == marker, 1).otherwise(0).alias("downgraded")))
     per_time = rows.groupBy("user_id", "ts").agg(F.sum("downgraded").alias("flags"))
-    suffix = keyed_scan(per_time, ["user_id"], ["ts"], number_segment(F.col("ts"), DAY_MS),
+    suffix = keyed_scan(per_time, ["user_id"], ["ts"], adaptive_segment(per_time, ["user_id"], F.col("ts")),
                         running={"phase": Running("sum", F.col("flags"))}, descending=True)
     return (rows.join(suffix.select("user_id", "ts", "phase"), ["user_id", "ts"])
                 .select("user_id", "ts", "page", F.col("downgraded").cast("int"),

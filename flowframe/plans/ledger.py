@@ -2,7 +2,8 @@
 
 Repeated deliveries of a transaction carry the same ``txn_id`` and are
 dropped first.  Per-card order is ``(ts, txn_id)``; per-card scans are split
-into hours, so the corporate card that holds a large share of all rows is
+into time segments sized from the data (about a million rows of the busiest
+card each), so the corporate card that holds a large share of all rows is
 spread over many tasks instead of one.
 """
 
@@ -13,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowframe.operators.scan import keyed_lag, time_segment
+from flowframe.operators.scan import adaptive_segment, keyed_lag
 from flowframe.session import scratch_dir
 from flowframe.sources import files
 from flowframe.tables import read_table
@@ -21,7 +22,6 @@ from flowframe.tables import read_table
 LEDGER_DDL = ("txn_id bigint, card string, holder_name string, id_number string, amount int, "
               "direction string, ts timestamp")
 LEDGER_COLUMNS = ["txn_id", "card", "holder_name", "id_number", "amount", "direction", "ts"]
-SEGMENT_SECONDS = 3600
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ SELECT DISTINCT txn_id, card, amount, direction, ts FROM card_ledger WHERE amoun
 def with_previous(txns: DataFrame, cols=("ts", "txn_id", "amount")) -> DataFrame:
     """Each transaction with the previous transaction of its card (``prev_*``)."""
     return keyed_lag(txns, ["card"], ["ts", "txn_id"], list(cols),
-                     time_segment(F.col("ts"), SEGMENT_SECONDS))
+                     adaptive_segment(txns, ["card"], F.unix_micros("ts")))
 
 
 def gap_seconds() -> F.Column:

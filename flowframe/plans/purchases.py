@@ -5,8 +5,8 @@ three purchases, a vectorised mean, late-row dropping under a watermark,
 per-purchase timers, and running totals.  Shops are keys compared exactly;
 null prices are ignored by sums and means; windows are epoch-aligned
 ``[start, end)``.  One shop holds a large share of the rows, so ordered
-per-shop work uses the segmented scan (segments of one hour of event time or
-of arrival ids).
+per-shop work uses the segmented scan, with segments of event time or arrival
+ids sized from the data.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowframe.operators import accumulate
-from flowframe.operators.scan import Running, keyed_lag, keyed_running, number_segment, time_segment
+from flowframe.operators.scan import Running, adaptive_segment, keyed_lag, keyed_running, number_segment
 from flowframe.operators.windows import drop_late, gap_sessions
 from flowframe.tables import read_table
 
 log = logging.getLogger(__name__)
 
-SEGMENT_SECONDS = 3600
 ARRIVAL_BLOCK = 65_536
 MICROS = 1_000_000
 
@@ -76,7 +75,7 @@ def session_sums(purchases: DataFrame, gap_s: int = 5) -> DataFrame:
     """Sum and count per shop session; a session closes after an idle gap of
     more than ``gap_s`` seconds (exactly one gap apart still merges)."""
     labelled = gap_sessions(purchases, ["name"], "ts", "purchase_id", gap_s * MICROS,
-                            time_segment(F.col("ts"), SEGMENT_SECONDS))
+                            adaptive_segment(purchases, ["name"], F.unix_micros("ts")))
     return (labelled.groupBy("name", "session_start")
                     .agg((F.max("ts") + F.make_dt_interval(secs=F.lit(gap_s))).alias("session_end"),
                          F.sum(_price()).alias("total"), F.count("*").alias("purchases")))
@@ -101,7 +100,7 @@ def recent_max(purchases: DataFrame) -> DataFrame:
     """Largest price among each purchase and its shop's two preceding ones in
     event-time order (ties by purchase id)."""
     lagged = keyed_lag(purchases, ["name"], ["ts", "purchase_id"], ["price"],
-                       time_segment(F.col("ts"), SEGMENT_SECONDS), n=2)
+                       adaptive_segment(purchases, ["name"], F.unix_micros("ts")), n=2)
     return lagged.select("purchase_id", "name", "ts",
                          F.greatest("price", "prev1_price", "prev2_price").alias("max_price"))
 
@@ -193,7 +192,7 @@ SELECT DISTINCT p.name, p.ts + INTERVAL 2 SECOND AS fire_time, t.total FROM purc
 def running_totals(purchases: DataFrame) -> DataFrame:
     """Running total of prices per shop in arrival (purchase id) order."""
     return keyed_running(purchases, ["name"], ["purchase_id"],
-                         number_segment(F.col("purchase_id"), ARRIVAL_BLOCK),
+                         adaptive_segment(purchases, ["name"], F.col("purchase_id")),
                          running_total=Running("sum", _price()))
 
 

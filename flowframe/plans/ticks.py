@@ -2,8 +2,8 @@
 windows on epoch-millisecond times.
 
 Key ``hi`` holds a large share of the rows; ordered work per key goes
-through the segmented scan (segments of ten minutes of tick time, or of
-blocks of tick ids).
+through the segmented scan, with segments of tick time or tick ids sized from
+the data.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowframe.operators.scan import Running, keyed_running, number_segment
+from flowframe.operators.scan import Running, adaptive_segment, keyed_running, number_segment
 from flowframe.operators.windows import (drop_late, dynamic_sessions, gap_sessions, sliding_starts_ms,
                                          tumbling_start_ms)
 from flowframe.tables import read_table
 
-TIME_SEGMENT_MS = 600_000
 ID_BLOCK = 65_536
 
 
@@ -67,7 +66,7 @@ FROM s WHERE t < st + 5000 GROUP BY ALL
 def tick_session_count(spark: SparkSession, tables_dir: str, gap_ms: int = 5) -> DataFrame:
     """Tick counts per key in sessions closed by a 5 ms gap."""
     t = _ticks(spark, tables_dir)
-    lab = gap_sessions(t, ["key"], "t", "tick_id", gap_ms, F.floor(F.col("t") / TIME_SEGMENT_MS))
+    lab = gap_sessions(t, ["key"], "t", "tick_id", gap_ms, adaptive_segment(t, ["key"], F.col("t")))
     return (lab.groupBy("key", F.col("session_start").alias("session_start_ms"))
                .agg((F.max("t") + gap_ms).alias("session_end_ms"), F.count("*").alias("ticks")))
 
@@ -85,7 +84,7 @@ def tick_dynamic_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per key where every tick covers ``[t, t + gap_ms)``."""
     t = _ticks(spark, tables_dir)
     lab = dynamic_sessions(t, ["key"], "t", "tick_id", F.col("gap_ms").cast("bigint"),
-                           F.floor(F.col("t") / TIME_SEGMENT_MS))
+                           adaptive_segment(t, ["key"], F.col("t")))
     return (lab.groupBy("key", F.col("session_start").alias("session_start_ms"))
                .agg(F.max(F.col("t") + F.col("gap_ms")).alias("session_end_ms"), F.count("*").alias("ticks"),
                     F.sum("v").alias("v_sum")))
@@ -105,7 +104,7 @@ FROM f GROUP BY key, sid
 def count_windows(ticks: DataFrame, n: int = 2) -> DataFrame:
     """Sum of ``v`` over every ``n`` consecutive ticks of a key (tick id
     order); an unfilled last window is not emitted."""
-    ranked = keyed_running(ticks, ["key"], ["tick_id"], number_segment(F.col("tick_id"), ID_BLOCK),
+    ranked = keyed_running(ticks, ["key"], ["tick_id"], adaptive_segment(ticks, ["key"], F.col("tick_id")),
                            k=Running("count", F.lit(1)))
     return (ranked.groupBy("key", F.floor((F.col("k") - 1) / n).cast("bigint").alias("window_no"))
                   .agg(F.count("*").alias("rows"), F.min("tick_id").alias("first_tick_id"),

@@ -42,3 +42,16 @@ def test_global_scan_without_keys(spark):
     got = {r.id: r.seen for r in out.collect()}
     vals = [(i * 7) % 11 for i in range(50)]
     assert got == {i: (max(vals[:i]) if i else None) for i in range(50)}
+
+
+def test_adaptive_segments_split_the_hot_key(spark):
+    from flowframe.operators.scan import adaptive_segment
+    rows = [("hot" if i % 4 else f"k{i % 3}", i, i % 5) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, id long, v long")
+    seg = adaptive_segment(df, ["k"], F.col("id"), target_rows=20)
+    segments = df.filter(F.col("k") == "hot").select(seg.alias("s")).distinct().count()
+    assert segments >= 10
+    out = keyed_scan(df, ["k"], ["id"], seg, running={"s": Running("sum", F.col("v"))})
+    w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    ref = df.select("id", F.sum("v").over(w).alias("s"))
+    assert sorted(out.select("id", "s").collect()) == sorted(ref.collect())
