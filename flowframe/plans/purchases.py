@@ -312,3 +312,15 @@ def purchase_ttl_running_total(spark: SparkSession, tables_dir: str, ttl_ms: int
 
 
 PURCHASE_TTL_RUNNING_TOTAL_SQL = PURCHASE_RUNNING_TOTAL_SQL
+
+
+def event_timers_stream(purchases_stream: DataFrame, delay_s: int = 2, watermark: str = "0 seconds") -> DataFrame:
+    """Stream form of the per-purchase timers: an event-time stateful
+    processor per shop; a timer fires once the watermark passes it and emits
+    the shop's total of all purchases that have arrived by then."""
+    from flowframe.streaming.stateful import EventTimer
+    return (purchases_stream.select("name", "ts", "price").withWatermark("ts", watermark)
+            .groupBy("name")
+            .transformWithStateInPandas(EventTimer("name", "ts", "price", delay_s * 1000),
+                                        "name string, fire_time timestamp, total double",
+                                        "Append", "EventTime"))

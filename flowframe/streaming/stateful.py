@@ -16,7 +16,22 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 
-class RunningTotal(StatefulProcessor):
+class OrderedProcessor(StatefulProcessor):
+    """Base for keyed processors that need a key's rows in order: the rows a
+    micro-batch brings for a key are gathered, sorted by ``order_col`` and
+    passed to :meth:`process` as one pandas frame."""
+
+    order_col: str = ""
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order_col, kind="stable")
+        yield from self.process(key, pdf, timerValues)
+
+    def process(self, key, rows: pd.DataFrame, timerValues) -> Iterator[pd.DataFrame]:
+        raise NotImplementedError
+
+
+class RunningTotal(OrderedProcessor):
     """Running total of ``value_col`` per key, emitted after every row in
     ``order_col`` order, continuing across micro-batches.
 
@@ -34,8 +49,7 @@ class RunningTotal(StatefulProcessor):
         schema = StructType([StructField("total", DoubleType()), StructField("rows", LongType())])
         self.state = handle.getValueState("running", schema, self.ttl_ms)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order_col, kind="stable")
+    def process(self, key, pdf: pd.DataFrame, timerValues) -> Iterator[pd.DataFrame]:
         prev = self.state.get() if self.state.exists() else None
         start = prev[0] if prev is not None else None
         v = pdf[self.value_col].astype("float64")
@@ -50,3 +64,35 @@ class RunningTotal(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class EventTimer(OrderedProcessor):
+    """Per key, every row adds its value to a running total and sets an
+    event-time timer ``delay_ms`` after its time; when the watermark passes a
+    timer, the key's total as it stands then (everything that has arrived) is
+    emitted as ``key, fire_time, total``.  Equal fire times share one timer.
+    """
+
+    def __init__(self, key_col: str, time_col: str, value_col: str, delay_ms: int = 2000):
+        self.key_col, self.order_col, self.value_col, self.delay_ms = key_col, time_col, value_col, delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        schema = StructType([StructField("total", DoubleType())])
+        self.total = handle.getValueState("total", schema)
+
+    def process(self, key, pdf: pd.DataFrame, timerValues) -> Iterator[pd.DataFrame]:
+        prev = self.total.get()[0] if self.total.exists() else None
+        v = pdf[self.value_col].astype("float64")
+        if v.notna().any():
+            prev = (prev or 0.0) + float(v.sum())
+        self.total.update((prev,))
+        times = pd.to_datetime(pdf[self.order_col], utc=True)
+        for ms in sorted(set((times.astype("int64") // 1_000_000).tolist())):
+            self.handle.registerTimer(int(ms) + self.delay_ms)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        total = self.total.get()[0] if self.total.exists() else None
+        fire = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms", tz="UTC")
+        yield pd.DataFrame({self.key_col: [key[0]], "fire_time": [fire], "total": [total]})

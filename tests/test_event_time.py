@@ -101,3 +101,21 @@ def test_count_window_drops_unfilled(spark):
                     values=[1, 2, 3, 4, 5, 6, 6])
     got = sorted((r.key, r.window_no, r.v_sum) for r in ticks.tick_count_window(spark, t).collect())
     assert got == [("A", 0, 4), ("B", 0, 6), ("B", 1, 12)]
+
+
+def test_event_timers_as_a_stream(spark, tmp_path):
+    from flowframe.streaming.runner import run_available, use_rocksdb_state
+    use_rocksdb_state(spark)
+    rows = [(i + 1, dt.datetime.fromtimestamp(s, UTC), n, float(p)) for i, (s, n, p) in enumerate(ARRIVALS)]
+    # A made-up row far in the future from another shop moves the watermark
+    # past every timer, as the end of a bounded replay.
+    rows.append((99, dt.datetime.fromtimestamp(10_000, UTC), "~end", None))
+    src = str(tmp_path / "src")
+    spark.createDataFrame(rows, "purchase_id long, ts timestamp, name string, price float").write.parquet(src)
+    stream = spark.readStream.schema("purchase_id long, ts timestamp, name string, price float").parquet(src)
+    out = str(tmp_path / "out")
+    run_available(purchases.event_timers_stream(stream), str(tmp_path / "cp"), path=out)
+    got = spark.read.parquet(out).filter("name <> '~end'").collect()
+    fired = {(r["name"], int(r.fire_time.replace(tzinfo=UTC).timestamp())): round(r.total, 1) for r in got}
+    assert fired == {("A", 3): 163.3, ("A", 5): 163.3, ("A", 7): 163.3, ("A", 12): 163.3,
+                     ("B", 4): 102.5, ("B", 5): 102.5, ("B", 6): 102.5, ("B", 9): 102.5}
