@@ -324,3 +324,16 @@ def event_timers_stream(purchases_stream: DataFrame, delay_s: int = 2, watermark
             .transformWithStateInPandas(EventTimer("name", "ts", "price", delay_s * 1000),
                                         "name string, fire_time timestamp, total double",
                                         "Append", "EventTime"))
+
+
+def recent_max_stream(purchases_stream: DataFrame, watermark: str = "30 minutes") -> DataFrame:
+    """Stream form of the recent maximum: each purchase is released once the
+    watermark passes its time, in event-time order per shop, with the largest
+    price among it and the shop's two preceding purchases."""
+    from flowframe.streaming.stateful import RecentMaxInOrder
+    return (purchases_stream.select("purchase_id", "name", "ts", "price").withWatermark("ts", watermark)
+            .groupBy("name")
+            .transformWithStateInPandas(RecentMaxInOrder("name", "ts", "purchase_id", "price", 3),
+                                        "purchase_id bigint, name string, ts timestamp, max_value double",
+                                        "Append", "EventTime")
+            .select("purchase_id", "name", "ts", F.col("max_value").cast("float").alias("max_price")))

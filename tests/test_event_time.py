@@ -119,3 +119,21 @@ def test_event_timers_as_a_stream(spark, tmp_path):
     fired = {(r["name"], int(r.fire_time.replace(tzinfo=UTC).timestamp())): round(r.total, 1) for r in got}
     assert fired == {("A", 3): 163.3, ("A", 5): 163.3, ("A", 7): 163.3, ("A", 12): 163.3,
                      ("B", 4): 102.5, ("B", 5): 102.5, ("B", 6): 102.5, ("B", 9): 102.5}
+
+
+def test_recent_max_as_a_stream_in_two_batches(spark, tmp_path):
+    from flowframe.streaming.runner import run_available, use_rocksdb_state
+    use_rocksdb_state(spark)
+    schema = "purchase_id long, ts timestamp, name string, price float"
+    rows = [(i + 1, dt.datetime.fromtimestamp(s, UTC), n, float(p)) for i, (s, n, p) in enumerate(ARRIVALS)]
+    src = tmp_path / "src"
+    spark.createDataFrame(rows[:4], schema).write.parquet(str(src / "a"))
+    # A made-up far-future row from another shop closes the bounded replay.
+    end = [(99, dt.datetime.fromtimestamp(10_000, UTC), "~end", None)]
+    spark.createDataFrame(rows[4:] + end, schema).write.parquet(str(src / "b"))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(str(src)))
+    out = str(tmp_path / "out")
+    run_available(purchases.recent_max_stream(stream), str(tmp_path / "cp"), path=out)
+    got = spark.read.parquet(out).filter("name <> '~end'").orderBy("name", "ts").collect()
+    assert [round(r.max_price, 1) for r in got] == [110.1, 110.1, 110.1, 20.1, 53.1, 53.1, 53.1, 30.2]
