@@ -87,15 +87,17 @@ def top_n_rows(df: DataFrame, keys: Sequence[str], value: str, n: int = 2,
 
 
 def apply_per_window(df: DataFrame, keys: Sequence[str], window: Column,
-                     fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Call ``fn(key + (start, end), rows)`` once per key and window with all
-    of the window's rows (a ``struct<start, end>`` column from ``F.window``).
-
-    Rows are shuffled by key and window and sorted within each partition;
-    each Arrow batch is then split into its groups inside one Python call.
-    A group that continues into the next batch is carried over, so memory
-    holds one batch plus one group, and there is no per-group round trip
-    between the JVM and Python.
+                     fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``fn`` to the rows of every key and window (a ``struct<start,
+    end>`` column from ``F.window``), adding ``window_start``/``window_end``.
+
+    ``fn`` receives a pandas frame holding one or more *complete* windows
+    (all rows of each) and returns one result frame for them, so it can work
+    on many windows at once (e.g. with ``groupby``); :func:`each_window`
+    adapts a function of a single window.  Rows are shuffled by key and
+    window and sorted within each partition; a window that continues into the
+    next Arrow batch is carried over, so memory holds one batch plus one
+    window and there is no per-window round trip between the JVM and Python.
     """
     group_cols = list(keys) + ["window_start", "window_end"]
     keyed = (df.withColumn("window_start", window["start"]).withColumn("window_end", window["end"])
@@ -108,15 +110,25 @@ def apply_per_window(df: DataFrame, keys: Sequence[str], window: Column,
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = tuple(pdf.iloc[-1][group_cols])
-            is_last = (pdf[group_cols] == pd.Series(last, index=group_cols)).all(axis=1)
+            last = pdf[group_cols].iloc[-1]
+            is_last = (pdf[group_cols] == last).all(axis=1)
             carry, done = pdf[is_last], pdf[~is_last]
-            out = [fn(k if isinstance(k, tuple) else (k,), g)
-                   for k, g in done.groupby(group_cols, sort=False, dropna=False)]
-            if out:
-                yield pd.concat(out, ignore_index=True)
+            if not done.empty:
+                yield fn(done)
         if carry is not None and not carry.empty:
-            k = tuple(carry.iloc[0][group_cols])
-            yield fn(k, carry)
+            yield fn(carry)
 
     return keyed.mapInPandas(run, schema)
+
+
+def each_window(fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], group_cols: Sequence[str]):
+    """Adapt ``fn(key + (start, end), rows)`` of one window to the frame
+    function :func:`apply_per_window` expects (one Python call per window)."""
+    cols = list(group_cols)
+
+    def frame_fn(frame: pd.DataFrame) -> pd.DataFrame:
+        parts = [fn(k if isinstance(k, tuple) else (k,), g)
+                 for k, g in frame.groupby(cols, sort=False, dropna=False)]
+        return pd.concat(parts, ignore_index=True)
+
+    return frame_fn

@@ -58,7 +58,8 @@ def phases(log: DataFrame, marker: str = "Submit Downgrade") -> DataFrame:
                .select("user_id", "ts", "page",
                        F.when(F.col("page") == marker, 1).otherwise(0).alias("downgraded")))
     per_time = rows.groupBy("user_id", "ts").agg(F.sum("downgraded").alias("flags"))
-    suffix = keyed_scan(per_time, ["user_id"], ["ts"], adaptive_segment(per_time, ["user_id"], F.col("ts")),
+    seg = adaptive_segment(rows, ["user_id"], F.col("ts"))
+    suffix = keyed_scan(per_time, ["user_id"], ["ts"], seg,
                         running={"phase": Running("sum", F.col("flags"))}, descending=True)
     return (rows.join(suffix.select("user_id", "ts", "phase"), ["user_id", "ts"])
                 .select("user_id", "ts", "page", F.col("downgraded").cast("int"),

@@ -48,10 +48,16 @@ SELECT DISTINCT txn_id, card, amount, direction, ts FROM card_ledger WHERE amoun
 """
 
 
-def with_previous(txns: DataFrame, cols=("ts", "txn_id", "amount")) -> DataFrame:
+def card_segment(ledger: DataFrame) -> F.Column:
+    """Time segments for per-card scans, sized from the raw ledger (repeats
+    only make the busiest card look busier, so segments err small)."""
+    return adaptive_segment(ledger, ["card"], F.unix_micros("ts"))
+
+
+def with_previous(txns: DataFrame, cols=("ts", "txn_id", "amount"), segment: F.Column | None = None) -> DataFrame:
     """Each transaction with the previous transaction of its card (``prev_*``)."""
-    return keyed_lag(txns, ["card"], ["ts", "txn_id"], list(cols),
-                     adaptive_segment(txns, ["card"], F.unix_micros("ts")))
+    seg = segment if segment is not None else card_segment(txns)
+    return keyed_lag(txns, ["card"], ["ts", "txn_id"], list(cols), seg)
 
 
 def gap_seconds() -> F.Column:
@@ -60,8 +66,9 @@ def gap_seconds() -> F.Column:
 
 def card_time_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds since the same card's previous transaction (null for its first)."""
-    txns = unique_transactions(_ledger(spark, tables_dir)).select("txn_id", "card", "ts")
-    return with_previous(txns, ["ts"]).select("txn_id", "card", "ts", gap_seconds().alias("gap_seconds"))
+    ledger = _ledger(spark, tables_dir)
+    txns = unique_transactions(ledger).select("txn_id", "card", "ts")
+    return with_previous(txns, ["ts"], card_segment(ledger)).select("txn_id", "card", "ts", gap_seconds().alias("gap_seconds"))
 
 
 CARD_TIME_GAPS_SQL = """
@@ -119,12 +126,14 @@ def ledger_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 LEDGER_CSV_EXPORT_SQL = "SELECT * FROM card_ledger"
 
 
-def rapid(ledger: DataFrame, max_gap_s: int = 600, min_rapid: int = 2) -> DataFrame:
+def rapid(ledger: DataFrame, max_gap_s: int = 600, min_rapid: int = 2,
+          segment: F.Column | None = None) -> DataFrame:
     """Transactions at most ``max_gap_s`` after their card's previous one, for
     cards with at least ``min_rapid`` such transactions (the later row of each
     close pair is the one kept)."""
     txns = unique_transactions(ledger)
-    close = with_previous(txns, ["ts"]).filter(gap_seconds() <= max_gap_s).drop("prev_ts")
+    seg = segment if segment is not None else card_segment(ledger)
+    close = with_previous(txns, ["ts"], seg).filter(gap_seconds() <= max_gap_s).drop("prev_ts")
     cards = close.groupBy("card").agg(F.count("*").alias("n")).filter(F.col("n") >= min_rapid)
     return close.join(cards.select("card"), "card", "left_semi").select(*LEDGER_COLUMNS)
 
@@ -146,7 +155,8 @@ SELECT txn_id, card, holder_name, id_number, amount, direction, ts FROM r WHERE
 """
 
 
-def small_then_large(rapid_rows: DataFrame, low: int = 100, high: int = 1000) -> DataFrame:
+def small_then_large(rapid_rows: DataFrame, low: int = 100, high: int = 1000,
+                     segment: F.Column | None = None) -> DataFrame:
     """Pairs of neighbouring rapid rows of a card (no time limit between them)
     where an amount below ``low`` is followed by one above ``high``; both rows
     are returned, tagged with the pair's first ``txn_id``.
@@ -154,7 +164,7 @@ def small_then_large(rapid_rows: DataFrame, low: int = 100, high: int = 1000) ->
     The previous row rides along with each row, so the first row of a pair is
     rebuilt from the second one's ``prev_*`` columns without another join.
     """
-    lagged = with_previous(rapid_rows.select("txn_id", "card", "amount", "ts"))
+    lagged = with_previous(rapid_rows.select("txn_id", "card", "amount", "ts"), segment=segment)
     pairs = lagged.filter((F.col("prev_amount") < low) & (F.col("amount") > high))
     second = pairs.select("txn_id", "card", "amount", "ts", F.col("prev_txn_id").alias("pair_start_txn"))
     first = pairs.select(F.col("prev_txn_id").alias("txn_id"), "card", F.col("prev_amount").alias("amount"),
@@ -166,9 +176,16 @@ def small_then_large_pairs(spark: SparkSession, tables_dir: str, low: int = 100,
                            high: int = 1000) -> DataFrame:
     """Rapid-transaction pairs of a small amount followed by a large one,
     written as CSV with a header; returns the rows as written."""
-    pairs = small_then_large(rapid(_ledger(spark, tables_dir)), low, high)
+    ledger = _ledger(spark, tables_dir)
+    seg = card_segment(ledger)
+    # The rapid rows (a small part of the ledger) feed both branches of the
+    # second scan; they are kept in memory for this job's single write.
+    found = rapid(ledger, segment=seg).persist()
     folder = os.path.join(scratch_dir(spark, "small-then-large"), "pairs")
-    files.write_csv(pairs, folder)
+    try:
+        files.write_csv(small_then_large(found, low, high, segment=seg), folder)
+    finally:
+        found.unpersist()
     return files.read_csv_typed(spark, folder, "txn_id bigint, card string, amount int, ts timestamp, "
                                                "pair_start_txn bigint")
 

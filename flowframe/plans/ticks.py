@@ -124,12 +124,14 @@ FROM r GROUP BY ALL HAVING count(*) = 2
 """
 
 
-def _window_stats(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    k, start, end = key
-    v = rows["v"]
-    return pd.DataFrame({"key": [k], "window_start": [start], "window_end": [end], "ticks": [len(rows)],
-                         "v_sum": pd.array([v.sum() if v.notna().any() else None], dtype="Int64"),
-                         "first_tick_id": [rows["tick_id"].min()]})
+def _window_stats(rows: pd.DataFrame) -> pd.DataFrame:
+    """Tick count, sum of v (null when all null) and first tick id of every
+    window in ``rows``, computed for all of them at once."""
+    g = rows.groupby(["key", "window_start", "window_end"], sort=False, dropna=False)
+    out = g.agg(ticks=("tick_id", "size"), v_sum=("v", lambda v: v.sum(min_count=1)),
+                first_tick_id=("tick_id", "min")).reset_index()
+    out["v_sum"] = out["v_sum"].astype("Int64")
+    return out[["key", "window_start", "window_end", "ticks", "v_sum", "first_tick_id"]]
 
 
 def tick_window_apply(spark: SparkSession, tables_dir: str) -> DataFrame:

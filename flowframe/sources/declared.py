@@ -46,3 +46,13 @@ def declare_table(spark: SparkSession, name: str, fmt: str, path: str, schema: s
 def insert_into(df: DataFrame, table: str, overwrite: bool = False) -> None:
     """Insert rows into an existing table, matching columns by position."""
     df.write.insertInto(table, overwrite=overwrite)
+
+
+def generated_rows(spark: SparkSession, n: int, columns: dict[str, tuple[int, int]], seed: int = 0) -> DataFrame:
+    """A bounded table of ``n`` rows: ``id`` plus, per named column, an
+    integer in ``[low, high]`` hashed from ``(id, column, seed)`` - the same
+    values however the range is partitioned or retried."""
+    from pyspark.sql import functions as F
+    cols = [(F.lit(lo) + F.pmod(F.xxhash64(F.col("id"), F.lit(name), F.lit(seed)), F.lit(hi - lo + 1)))
+            .cast("int").alias(name) for name, (lo, hi) in columns.items()]
+    return spark.range(n).select("id", *cols)

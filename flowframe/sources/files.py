@@ -91,3 +91,22 @@ def write_text_parts(df: DataFrame, folder: str, prefix: str = "part", suffix: s
     (df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
        .text(folder))
     return rename_parts(df.sparkSession, folder, prefix, suffix, tag)
+
+
+def stream_text_parts(stream: DataFrame, folder: str, checkpoint: str, prefix: str = "part",
+                      suffix: str = ".txt", max_records_per_file: int = 1_000_000) -> None:
+    """Rows of one string column of a stream as text part files named
+    ``{prefix}-{batch}-NNNNN{suffix}``, one sub-folder per micro-batch.
+
+    A replayed batch rewrites its own sub-folder, so files are written once
+    per batch id; renaming happens after Spark has committed the batch's files.
+    """
+    import os
+
+    from flowframe.streaming.runner import run_available
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_text_parts(batch, os.path.join(folder, f"batch={batch_id}"), prefix, suffix,
+                         max_records_per_file, tag=f"{batch_id}-")
+
+    run_available(stream, checkpoint, batch_sink=sink)

@@ -42,3 +42,20 @@ def test_pulsar_option_mapping():
     assert opts == {"service.url": "pulsar://h:6650", "admin.url": "http://h:8080", "topic": "t",
                     "startingOffsets": "latest"}
     assert "startingOffsets" not in pulsar.write_options("pulsar://h:6650", "http://h:8080", "t")
+
+
+def test_generated_rows_and_stream_text_parts(spark):
+    from flowframe.sources import files
+    gen = declared.generated_rows(spark, 50, {"word_id": (0, 17)}, seed=3)
+    again = declared.generated_rows(spark, 50, {"word_id": (0, 17)}, seed=3).repartition(7)
+    assert sorted(gen.collect()) == sorted(again.collect())
+    assert all(0 <= r.word_id <= 17 for r in gen.collect())
+    folder = tempfile.mkdtemp()
+    src = os.path.join(folder, "src")
+    spark.createDataFrame([("a",), ("b",)], "value string").write.parquet(src)
+    stream = spark.readStream.schema("value string").parquet(src)
+    out = os.path.join(folder, "out")
+    files.stream_text_parts(stream, out, os.path.join(folder, "cp"), "words", ".txt")
+    names = [n for d in os.listdir(out) for n in os.listdir(os.path.join(out, d)) if n.startswith("words-")]
+    assert names and all(n.endswith(".txt") for n in names)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["a", "b"]
