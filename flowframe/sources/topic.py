@@ -73,7 +73,11 @@ def publish(df: DataFrame, topic: str, *, key: Column | None, value: Column,
                     (key if key is not None else F.lit(None).cast("binary")).alias("key"),
                     value.alias("value"), *carried)
     if order_by:
-        out = out.repartition("partition").sortWithinPartitions("partition", *order_by)
+        # Order matters per key only: every key's messages are sent by one
+        # task in order, while keys spread over all tasks (not just one task
+        # per topic partition).
+        by = [F.col("key")] if key is not None else [F.col("partition")]
+        out = out.repartition(*by).sortWithinPartitions(*by, *order_by)
     if kafka:
         out.select("topic", "key", "value").write.format("kafka").options(**kafka).save()
         return
