@@ -79,7 +79,7 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column,
                lag_cols: Sequence[str] = (), lags: int = 1, lag_prefix: str = "prev",
                running: dict[str, Running] | None = None,
-               descending: bool = False) -> DataFrame:
+               descending: bool = False, keep_segments: bool = False) -> DataFrame:
     """Add lag columns and running aggregates per key, in ``order``.
 
     ``order`` must be unique within a key (add an id to break ties).  For
@@ -87,6 +87,8 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment
     more, ``{lag_prefix}{i}_{c}`` for i = 1..lags.  ``running`` maps output
     names to :class:`Running` aggregates.  ``descending`` scans in reverse,
     which turns lags into leads.  Null keys form their own group.
+    ``keep_segments`` keeps the key and segment columns so that a following
+    scan in the same order reuses the partitioning instead of shuffling again.
     """
     keys, order, lag_cols = list(keys), list(order), list(lag_cols)
     running = dict(running or {})
@@ -94,8 +96,14 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment
     # The key travels as one struct column: struct equality treats null
     # fields as equal, so the join below is null-safe and still a plain
     # equi-join whose partitioning matches the window's.
-    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    d = df.withColumns({KEY: key, SEG: segment})
+    if KEY in df.columns and SEG in df.columns:
+        # Output of an earlier scan kept with ``keep_segments``: its rows are
+        # already partitioned by these very columns, so this scan adds no
+        # shuffle of the rows.
+        d = df
+    else:
+        key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+        d = df.withColumns({KEY: key, SEG: segment})
     w = Window.partitionBy(KEY, SEG).orderBy(*_order(order, descending))
     w_incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_excl = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -157,7 +165,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment
     for name, r in running.items():
         out[name] = _combine(r.kind, F.col(f"__loc_{name}"), F.col(f"__car_{name}"))
     result = joined.withColumns(out)
-    helpers = [KEY, SEG, "__pos", "__kk", "__kseg", "__carry"]
+    helpers = ([] if keep_segments else [KEY, SEG]) + ["__pos", "__kk", "__kseg", "__carry"]
     helpers += [f"__lag{i}" for i in range(1, n + 1)]
     helpers += [f"__loc_{name}" for name in running] + [f"__car_{name}" for name in running]
     return result.drop(*[c for c in helpers if c in result.columns])

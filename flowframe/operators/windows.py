@@ -64,8 +64,10 @@ def dynamic_sessions(df: DataFrame, keys: Sequence[str], t: str, tiebreak: str,
     tn = _as_number(F.col(t), is_ts)
     end = tn + gap
     marked = keyed_scan(df, keys, [t, tiebreak], segment,
-                        running={"__prev_end": Running("max", end, inclusive=False)})
+                        running={"__prev_end": Running("max", end, inclusive=False)}, keep_segments=True)
     flagged = marked.withColumn("__new", F.col("__prev_end").isNull() | (tn > F.col("__prev_end")))
+    # The second scan reuses the first one's key and segment columns, so the
+    # rows are shuffled once for both.
     starts = keyed_scan(flagged, keys, [t, tiebreak], segment,
                         running={"__start": Running("max", F.when(F.col("__new"), tn))})
     start = F.timestamp_micros(F.col("__start")) if is_ts else F.col("__start")

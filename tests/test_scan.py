@@ -55,3 +55,25 @@ def test_adaptive_segments_split_the_hot_key(spark):
     w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     ref = df.select("id", F.sum("v").over(w).alias("s"))
     assert sorted(out.select("id", "s").collect()) == sorted(ref.collect())
+
+
+@settings(max_examples=6, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.integers(0, 60), st.integers(0, 9)),
+                     min_size=1, max_size=40),
+       width=st.integers(1, 15))
+def test_dynamic_sessions_equal_python(spark, rows, width):
+    from flowframe.operators.windows import dynamic_sessions
+    df = spark.createDataFrame([(k, i, t, g) for i, (k, t, g) in enumerate(rows)],
+                               "k string, id long, t long, gap long")
+    got = {r.id: r.session_start for r in dynamic_sessions(df, ["k"], "t", "id", F.col("gap"),
+                                                           F.floor(F.col("t") / width)).collect()}
+    expected = {}
+    for key in {k for k, _, _ in rows}:
+        ordered = sorted((t, i, g) for i, (k, t, g) in enumerate(rows) if k == key)
+        end, start = None, None
+        for t, i, g in ordered:
+            if end is None or t > end:
+                start = t
+            end = t + g if end is None else max(end, t + g)
+            expected[i] = start
+    assert got == expected
