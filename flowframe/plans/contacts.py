@@ -190,7 +190,7 @@ SELECT c.id, c.data, a.id AS age_id, a.age FROM contacts c JOIN contact_ages a O
 """
 
 
-def top2_tel(contacts: DataFrame, n: int = 2) -> DataFrame:
+def top_phones(contacts: DataFrame, n: int = 2) -> DataFrame:
     """The ``n`` largest phone numbers per country, duplicates kept.
 
     ``row_number() <= n`` is planned as a window group limit, which keeps the
@@ -206,7 +206,7 @@ def top2_tel(contacts: DataFrame, n: int = 2) -> DataFrame:
 
 def contact_top2_tel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two largest phone numbers per country, keeping duplicates."""
-    return top2_tel(_contacts(spark, tables_dir))
+    return top_phones(_contacts(spark, tables_dir))
 
 
 CONTACT_TOP2_TEL_SQL = _FIELDS_SQL + """
@@ -329,7 +329,7 @@ def contact_name_pieces_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 CONTACT_NAME_PIECES_SQL_SQL = CONTACT_NAME_SPLIT_SQL
 
 
-def contact_top2_table_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contact_top_phones_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two largest phone numbers per country by a two-phase table aggregate
     (best rows per batch, merged per country)."""
     from flowframe.operators import udfs
@@ -338,4 +338,4 @@ def contact_top2_table_aggregate(spark: SparkSession, tables_dir: str) -> DataFr
                .select("country", "rank", "tel")
 
 
-CONTACT_TOP2_TABLE_AGGREGATE_SQL = CONTACT_TOP2_TEL_SQL
+CONTACT_TOP_PHONES_AGGREGATE_SQL = CONTACT_TOP2_TEL_SQL

@@ -45,7 +45,7 @@ def test_running_sum_and_changelog(spark):
     assert final == {"X": (1, 123), "Y": (2, 135), "Z": (1, 124)}
 
 
-def test_accumulator_and_top2_on_variant(spark):
+def test_accumulator_and_top_phones_on_variant(spark):
     variant = [(1, doc("a", 123, "X")), (2, doc("b", 135, "Y")), (3, doc("c", 124, "Y")), (4, doc("d", 32, "Y"))]
     t = contact_tables(spark, variant + [(5, '{"name": "e", "addr": {"country": "Y"}}')])
     sums = {r.country: (r.cnt, r.tel_sum) for r in contacts.contact_count_sum(spark, t).collect()}
