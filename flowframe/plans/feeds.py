@@ -32,9 +32,10 @@ REPLAY_HORIZON = "2 hours"
 
 
 def feed(spark: SparkSession, tables_dir: str, topic: str | None = None,
-         streaming: bool = False) -> DataFrame:
-    """Records of the feed (optionally one topic), as batch or stream."""
-    df = (read_table_stream(spark, tables_dir, "feed_messages") if streaming
+         streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records of the feed (optionally one topic), as batch or stream; a
+    stream can bound its micro-batches to a number of files."""
+    df = (read_table_stream(spark, tables_dir, "feed_messages", max_files_per_trigger) if streaming
           else read_table(spark, tables_dir, "feed_messages"))
     return df.filter(F.col("topic") == topic) if topic else df
 
@@ -126,7 +127,7 @@ WHERE n = 6 AND amount IS NOT NULL AND event_time IS NOT NULL
 
 
 def transaction_alerts(spark: SparkSession, tables_dir: str, threshold: int = 5000,
-                       sink_dir: str | None = None) -> DataFrame:
+                       sink_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the transactions topic from its earliest record, alert on
     amounts >= ``threshold`` (either direction) and quarantine rejects.
 
@@ -136,7 +137,8 @@ def transaction_alerts(spark: SparkSession, tables_dir: str, threshold: int = 50
     """
     base = sink_dir or scratch_dir(spark, "transaction-alerts")
     alerts_dir, rejects_dir = os.path.join(base, "alerts"), os.path.join(base, "rejects")
-    stream = parse_transactions(distinct_records(feed(spark, tables_dir, "transactions", streaming=True)))
+    stream = parse_transactions(distinct_records(feed(spark, tables_dir, "transactions", streaming=True,
+                                                      max_files_per_trigger=max_files_per_trigger)))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

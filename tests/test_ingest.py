@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from flowframe.plans import feeds, ledger
 from tests.helpers import tables
 
@@ -91,3 +93,21 @@ def test_rapid_boundaries_and_pairs(spark):
     assert got == [(2, 2), (3, 2)]
     big = sorted(r.amount for r in ledger.large_transactions(spark, ledger_tables(spark, rows2)).collect())
     assert big == [5000]
+
+
+def test_alert_stream_equals_batch_over_many_batches(spark, tmp_path):
+    import os
+    msgs = [wrap(f"{i:04d},N{i},{i:06d},{4990 + i},in,2026-03-02 00:00:{i:02d}") for i in range(20)]
+    rows = [("transactions", i % 2, i, T0 + dt.timedelta(seconds=i), None, v.encode()) for i, v in enumerate(msgs)]
+    schema = "topic string, partition int, offset long, ts timestamp, key binary, value binary"
+    folder = tmp_path / "tables"
+    table = folder / "feed_messages.parquet"
+    df = spark.createDataFrame(rows, schema)
+    for part in range(4):  # four files, one micro-batch each
+        df.filter(F.col("offset") % 4 == part).coalesce(1).write.mode("append").parquet(str(table))
+    batch = sorted(r.offset for r in feeds.valid(
+        feeds.parse_transactions(feeds.feed(spark, str(folder), "transactions")), ["offset", "amount"])
+        .filter("amount >= 5000").collect())
+    stream = sorted(r.offset for r in feeds.transaction_alerts(spark, str(folder), max_files_per_trigger=1).collect())
+    assert batch == stream == list(range(10, 20))
+    assert os.path.isdir(table)
