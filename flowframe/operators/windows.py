@@ -89,3 +89,12 @@ def drop_late(df: DataFrame, arrival: str, event_time: Column, window_end: Colum
                       running={"__seen": Running("max", event_time, inclusive=False)})
     late = F.coalesce(window_end <= F.col("__seen") - delay_c, F.lit(False))
     return seen.withColumn(flag_col, late).drop("__seen")
+
+
+def materialise_flags(spark, flagged: DataFrame, folder: str, flag_col: str = "late") -> tuple[DataFrame, int]:
+    """Write rows flagged late to ``folder`` (a shared scratch folder) and
+    read them back, so the flagged count and the aggregate over kept rows
+    share one computation; returns the table and the number flagged."""
+    flagged.write.mode("overwrite").parquet(folder)
+    table = spark.read.parquet(folder)
+    return table, table.filter(F.col(flag_col)).count()

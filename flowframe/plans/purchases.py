@@ -149,9 +149,12 @@ def late_drop_sums(purchases: DataFrame, size_s: int = 5, delay_s: int = 3) -> D
 def purchase_late_drop_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tumbling 5-second sums under a 3-second watermark delay, late rows
     dropped; the number of dropped rows is reported in the log."""
-    flagged = late_drop_sums(_purchases(spark, tables_dir))
-    dropped = flagged.filter("late").count()
-    log.info("purchase_late_drop_tumbling dropped %d late rows", dropped)
+    import os
+    from flowframe.operators.windows import materialise_flags
+    from flowframe.session import scratch_dir
+    flagged, dropped = materialise_flags(spark, late_drop_sums(_purchases(spark, tables_dir)),
+                                         os.path.join(scratch_dir(spark, "late-drop"), "flagged"))
+    log.warning("purchase_late_drop_tumbling dropped %d late rows", dropped)
     return (flagged.filter(~F.col("late")).groupBy("name", "window_start", "window_end")
                    .agg(F.sum(_price()).alias("total")))
 

@@ -8,16 +8,21 @@ the data.
 
 from __future__ import annotations
 
+import logging
+import os
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowframe.operators.scan import Running, adaptive_segment, keyed_running, number_segment
-from flowframe.operators.windows import (drop_late, dynamic_sessions, gap_sessions, sliding_starts_ms,
-                                         tumbling_start_ms)
+from flowframe.operators.windows import (drop_late, dynamic_sessions, gap_sessions, materialise_flags,
+                                         sliding_starts_ms, tumbling_start_ms)
+from flowframe.session import scratch_dir
 from flowframe.tables import read_table
 
 ID_BLOCK = 65_536
+log = logging.getLogger(__name__)
 
 
 def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,12 +32,16 @@ def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tick_tumbling_count(spark: SparkSession, tables_dir: str, size_ms: int = 5) -> DataFrame:
     """Tick counts per key in 5 ms windows under a no-disorder watermark: a
     row is dropped when its window ended at or before the largest time of the
-    rows that arrived (tick id order) before it."""
+    rows that arrived (tick id order) before it.  The number of dropped rows
+    is reported in the log."""
     t = _ticks(spark, tables_dir)
     start = tumbling_start_ms(F.col("t"), size_ms)
     rows = t.select("tick_id", "key", "t", start.alias("window_start_ms"))
     flagged = drop_late(rows, "tick_id", F.col("t"), F.col("window_start_ms") + size_ms, 0,
                         number_segment(F.col("tick_id"), ID_BLOCK))
+    flagged, dropped = materialise_flags(spark, flagged,
+                                         os.path.join(scratch_dir(spark, "tick-late"), "flagged"))
+    log.warning("tick_tumbling_count dropped %d late rows", dropped)
     return (flagged.filter(~F.col("late")).groupBy("key", "window_start_ms")
                    .agg(F.count("*").alias("ticks"))
                    .select("key", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
