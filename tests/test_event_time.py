@@ -127,10 +127,10 @@ def test_recent_max_as_a_stream_in_two_batches(spark, tmp_path):
     schema = "purchase_id long, ts timestamp, name string, price float"
     rows = [(i + 1, dt.datetime.fromtimestamp(s, UTC), n, float(p)) for i, (s, n, p) in enumerate(ARRIVALS)]
     src = tmp_path / "src"
-    spark.createDataFrame(rows[:4], schema).write.parquet(str(src / "a"))
+    spark.createDataFrame(rows[:4], schema).coalesce(1).write.parquet(str(src / "a"))
     # A made-up far-future row from another shop closes the bounded replay.
     end = [(99, dt.datetime.fromtimestamp(10_000, UTC), "~end", None)]
-    spark.createDataFrame(rows[4:] + end, schema).write.parquet(str(src / "b"))
+    spark.createDataFrame(rows[4:] + end, schema).coalesce(1).write.parquet(str(src / "b"))
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(str(src)))
     out = str(tmp_path / "out")
