@@ -92,3 +92,22 @@ def rate_stream(spark: SparkSession, rows_per_second: int = 5, low: int = 0, hig
     return (spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
                  .select(F.col("value").alias("seq"), F.col("timestamp").alias("emit_time"),
                          bounded_values(F.col("value"), low, high, seed).alias("value")))
+
+
+def word_id_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The update stream of the word counts as a table: after every word-id
+    row (seq order) with an id in the dictionary, that word's count so far.
+    A segmented running count, so a frequent word is counted in parallel."""
+    from flowframe.operators.scan import Running, adaptive_segment, keyed_running
+    ids = read_table(spark, tables_dir, "word_ids")
+    words = (ids.filter(F.col("word_id").between(0, len(WORDS) - 1))
+                .select("seq", lookup(F.col("word_id")).alias("word")))
+    counted = keyed_running(words, ["word"], ["seq"], adaptive_segment(words, ["word"], F.col("seq")),
+                            count=Running("count", F.lit(1)))
+    return counted.select("seq", "word", F.col("count").cast("bigint"))
+
+
+WORD_ID_RUNNING_COUNT_SQL = """
+SELECT seq, word, count(*) OVER (PARTITION BY word ORDER BY seq ROWS UNBOUNDED PRECEDING)::BIGINT AS count
+FROM (""" + WORD_ID_LOOKUP_SQL + """) WHERE word IS NOT NULL
+"""
