@@ -54,11 +54,11 @@ p AS (SELECT id, data,
 
 def contact_json_fields(spark: SparkSession, tables_dir: str, table: str = "contact_fields") -> DataFrame:
     """Name, phone and country of every contact, inserted into a named sink
-    table (Parquet at a shared location); returns the table."""
+    table (created as Parquet at a shared location when it does not exist;
+    its rows are replaced by this run's); returns the table."""
     rows = fields(_contacts(spark, tables_dir)).select("id", "name", "tel", "country")
     location = os.path.join(scratch_dir(spark, "contact-fields"), table)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} (id BIGINT, name STRING, tel BIGINT, country STRING) "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id BIGINT, name STRING, tel BIGINT, country STRING) "
               f"USING parquet LOCATION '{location}'")
     rows.write.insertInto(table, overwrite=True)
     return spark.table(table)
