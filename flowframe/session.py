@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -18,24 +17,27 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system (HDFS, object store); the
-    job refuses to invent a machine-local folder there.  In local mode, when
-    the setting is absent, a fresh temporary folder is created and recorded.
+    Every executor and the driver must see it (HDFS, an object store, a shared
+    mount), so no folder is invented where none is configured.  Set it when the
+    session is built, or with ``SparkContext.setCheckpointDir``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="flowframe-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return os.path.join(shared_root(spark), "flowframe", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df`` from a new Parquet folder under the shared root.
+
+    Cuts the lineage: later steps read files that outlive a lost executor and
+    see the same rows each time, however often they are read.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
