@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def whole_texts(texts: pa.Array, most_bytes: int = 32 << 20) -> Iterator[pa.Array]:
+def whole_texts(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
     """The texts in order, null as empty, in slices of at most so many bytes, or one longer text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
@@ -43,9 +43,12 @@ class ChunkTable:
         chunks = lists.flatten().filter(pa.array(np.repeat(filled, self.counts))).dictionary_encode()
         self.counts[~filled] = 0
         self.numbers = chunks.indices.to_numpy()
-        found = encode(chunks.dictionary.to_pylist())
-        self.ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))))
-        self.ids = np.fromiter((i for x in found for i in x), np.int32, int(self.ends[-1]))
+        sizes, ids = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
+        for first in range(0, len(chunks.dictionary), 20_000):  # a tokenizer's results take far more room than the ids
+            found = encode(chunks.dictionary.slice(first, 20_000).to_pylist())
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter((i for x in found for i in x), np.int32, int(sizes[-1].sum())))
+        self.ends, self.ids = np.cumsum(np.concatenate(sizes)), np.concatenate(ids)
 
     def ids_with_end(self, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, an end id after each text, and where each text's ids begin and end."""

@@ -72,6 +72,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                   F.unhex(F.sha2(text, 256)).alias("text_sha256"),
                                   F.octet_length(text).cast("long").alias("n_bytes")), "digests")
     runs = digests.select("run", *_TEXT, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    runs = runs.sortWithinPartitions("run", *_TEXT, "keep_id").mapInArrow(_merge_sorted, runs.schema)
     left = (digests.agg(F.max("run")).first()[0] or 0) + 1
     while True:
         runs = merge_runs(runs, fan_in)

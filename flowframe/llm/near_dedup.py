@@ -83,24 +83,32 @@ def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 def _may_link(percent: int, a: str, b: str) -> str:
-    """Whether the sizes (n) and the shingles not found elsewhere (own) allow a link."""
-    shared = f"least({a}.n - {a}.own, {b}.n - {b}.own)"
+    """Whether two sets of a bucket can be similar enough, from numbers alone.
+
+    Of a set's n shingles, own are in no other set, and near are in the bucket's
+    first pivot.  Two sets have in common at most the smaller near, and of the
+    shingles outside the pivot the smaller number that are not a set's own.
+    """
+    shared = (f"least({a}.n - {a}.own, {b}.n - {b}.own, CASE WHEN {a}.near IS NOT NULL AND {b}.near IS NOT NULL THEN "
+              f"least({a}.near, {b}.near) + least({a}.n - {a}.near - {a}.own, {b}.n - {b}.near - {b}.own) END)")
     return f"100 * {shared} >= {percent} * ({a}.n + {b}.n - {shared})"
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) with the number of common shingles of their full sets, and whether that links them."""
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}")), end)
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.withColumn("common", common)
-            .where(F.expr(f"100 * common >= {percent} * (size(set_a) + size(set_b) - common)"))
-            .select("a", "b"))
+    common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
+    return written(pairs.withColumn("common", common).select("a", "b", "common", F.expr(
+        f"100 * common >= {percent} * (size(set_a) + size(set_b) - common)").alias("linked")), "compared")
 
 
 def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(node, root)`` of the sets that link to a smaller one; members: (bucket, id, n, own)."""
     labels, links, compared = None, None, 1
+    members = (members.join(members.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
+               .withColumn("near", F.lit(None).cast("long")))
+    columns = ["bucket", "id", "n", "own", "buckets"]
     while True:
         # The most typical member, with the smallest share of shingles of its own, names the bucket's main group.
         state = members.withColumn("group", F.col("id")) if labels is None else (
@@ -120,14 +128,23 @@ def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             *([] if labels is None else [F.col("group") == F.col("main")]), "rarity", "id")
         pivots = written(state.withColumn("turn", F.row_number().over(by)).where(f"turn <= {compared}").drop("turn"),
                          "pivots")
+        # A pair that shares several buckets has its turn in one of them.
+        once = "TRUE" if labels is None else "array_min(array_intersect(p.buckets, m.buckets)) = p.bucket"
         pairs = (pivots.alias("p").join(state.alias("m"), F.expr(
-            f"p.bucket = m.bucket AND p.group <> m.group AND {_may_link(percent, 'p', 'm')}"))
+            f"p.bucket = m.bucket AND p.group <> m.group AND {_may_link(percent, 'p', 'm')} AND {once}"))
             .select(F.least("p.id", "m.id").alias("a"), F.greatest("p.id", "m.id").alias("b")).distinct())
-        new = _confirmed(pairs, sets, percent)
+        found = _compared(pairs, sets, percent)
+        new = found.where("linked").select("a", "b")
         links = written(new if links is None else links.union(new), "links")
+        rest = state.join(pivots.select("bucket", "id"), ["bucket", "id"], "left_anti").select(
+            *columns, "near")
+        if labels is None:
+            rest = (rest.drop("near").join(pivots.select("bucket", F.col("id").alias("pivot")), "bucket")
+                    .withColumn("a", F.least("id", "pivot")).withColumn("b", F.greatest("id", "pivot"))
+                    .join(found.select("a", "b", F.col("common").alias("near")), ["a", "b"], "left")
+                    .select(*columns, "near"))
+        members = written(rest, "members")
         labels = smallest_reachable(links)
-        members = written(state.join(pivots.select("bucket", "id"), ["bucket", "id"], "left_anti")
-                          .select("bucket", "id", "n", "own"), "members")
         compared *= 4
 
 

@@ -68,19 +68,19 @@ def with_pieces(docs: DataFrame, model_file: str, text_col: str = "text", into:
             found = library.encode(words, num_threads=1)
             if "" in words:  # a mark without a word
                 found[words.index("")] = [library.piece_to_id(_MARK)]
-            decoded.append(library.decode(found, num_threads=1))
+            decoded.extend(library.decode(found, num_threads=1))
             return found
 
         for column in columns:
             parts = [pa.array([], segmented_type)]
             for texts in whole_texts(column):
-                decoded: list[list[str]] = []
+                decoded: list[str] = []
                 start = unused_character(texts)
                 table = ChunkTable(marked_words(texts, start), start, segment)
                 ids, ends = table.ids_with_end(library.eos_id())
                 parts.append(pa.StructArray.from_arrays(
                     [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)),
-                     table.joined(decoded[0], " ").cast(pa.string())], ["ids", "decoded"]).cast(segmented_type))
+                     table.joined(decoded, " ").cast(pa.string())], ["ids", "decoded"]).cast(segmented_type))
             yield pa.concat_arrays(parts)
 
     segmented = F.arrow_udf(encode, "struct<ids: array<int>, decoded: string>").asNondeterministic()
