@@ -44,8 +44,8 @@ class ChunkTable:
         self.counts[~filled] = 0
         self.numbers = chunks.indices.to_numpy()
         sizes, ids = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
-        for first in range(0, len(chunks.dictionary), 20_000):  # a tokenizer's results take far more room than the ids
-            found = encode(chunks.dictionary.slice(first, 20_000).to_pylist())
+        for first in range(0, len(chunks.dictionary), 5_000):  # a tokenizer's results take far more room than the ids
+            found = encode(chunks.dictionary.slice(first, 5_000).to_pylist())
             sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
             ids.append(np.fromiter((i for x in found for i in x), np.int32, int(sizes[-1].sum())))
         self.ends, self.ids = np.cumsum(np.concatenate(sizes)), np.concatenate(ids)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +39,19 @@ def marked_words(texts: pa.Array, start: str) -> pa.Array:
 
 def words_stand_alone(model: bytes) -> bool:
     """Whether the model changes no characters and has no piece with a mark after another character."""
-    import sentencepiece
-
-    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    pieces = _pieces(model)
     return (pieces.encode("a  b½ ") == pieces.encode("a") + pieces.encode(" b½") + [pieces.piece_to_id(_MARK)]
             and not any(re.search(f"[^{_MARK}]{_MARK}", pieces.id_to_piece(i)) for i in range(len(pieces))))
 
 
+@lru_cache(maxsize=1)
+def _pieces(model: bytes):
+    """One model for all tasks of a worker."""
+    import sentencepiece
+
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def with_pieces(docs: DataFrame, model_file: str, text_col: str = "text", into: str = "pieces") -> DataFrame:
     """The documents with a column ``into``: struct of ``ids`` (with the end id) and the ``decoded`` text.
 
@@ -60,9 +67,7 @@ def with_pieces(docs: DataFrame, model_file: str, text_col: str = "text", into:
     segmented_type = pa.struct({"ids": pa.list_(pa.int32()), "decoded": pa.string()})
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import sentencepiece
-
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        library = _pieces(model)
 
         def segment(words: list[str]) -> list[list[int]]:
             found = library.encode(words, num_threads=1)

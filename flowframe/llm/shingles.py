@@ -7,7 +7,7 @@ hashes every word of the batch in a few passes without a Python loop over words.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """_BASE ** i and its inverse modulo 2**64, for i below n."""
     up, down = np.full(n, _BASE, np.uint64), np.full(n, pow(_BASE, -1, 2**64), np.uint64)
@@ -40,13 +40,13 @@ def word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     space = np.concatenate(([True], _IS_SPACE[text], [True]))
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(1 << max(16, int(len(text)).bit_length()))
+    up, down = _powers(1 << max(21, int(len(text)).bit_length()))
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[text] * up[:len(text)], out=sums[1:])
     return starts, mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def shingle_sets(texts: pa.Array, width: int, chunk_bytes: int = 4 << 20):
+def shingle_sets(texts: pa.Array, width: int, chunk_bytes: int = 1 << 20):
     """Yield, for runs of consecutive texts, (first text, texts, text number of each shingle, shingles).
 
     Within a text the shingles are distinct and sorted.  A text with fewer words

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,17 @@ def marked_chunks(texts: pa.Array, start: str) -> pa.Array:
     return pc.replace_substring_regex(texts, f"([^{_SPACE}])([ \\n])([^{_SPACE}])", f"\\1{start}\\2\\3")
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(rules: str):
+    """One tokenizer for all tasks of a worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(rules)
+    library.encode_special_tokens = True
+    return library
+
+
 def write_token_set(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
                     text_col: str = "text") -> None:
     """Encode every whole text, an end id after each, into a new token set at ``path``.
@@ -62,11 +74,7 @@ def write_token_set(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         rules = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_str(rules)
-        library.encode_special_tokens = True
+        library = _tokenizer(rules)
         shard, begin = TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
