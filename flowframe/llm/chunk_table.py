@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def whole_texts(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
+def whole_texts(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[pa.Array]:
     """The texts in order, null as empty, in slices of at most so many bytes, or one longer text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))

@@ -161,7 +161,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches([batch])
         for lang in table["lang"].unique().to_pylist():
             texts = table.filter(pa.compute.equal(table["lang"], lang))["text"].combine_chunks()
-            for part in whole_texts(texts):
+            for part in whole_texts(texts, 1 << 20):
                 keys, ends = characters(part)
                 ours = np.ones(max(len(keys) - ORDER + 1, 0), bool)
                 for end in ends[1:-1]:
@@ -206,7 +206,8 @@ def _calibrate(model: LanguageModel, held: pa.Table) -> None:
     model.most_bits = np.full(len(model.languages), np.inf)
     if not held.num_rows:
         return
-    bits, letters = model.entropies(held["text"].combine_chunks())
+    found = [model.entropies(texts) for texts in whole_texts(held["text"].combine_chunks(), 1 << 20)]
+    bits, letters = (np.concatenate(x) for x in zip(*found))
     right = np.searchsorted(model.languages, held["lang"].to_pylist())
     bits, right = bits[letters > 0], right[letters > 0]
     own = bits[np.arange(len(right)), right]
@@ -230,7 +231,7 @@ def identify(model: LanguageModel) -> "callable":
         kind = pa.struct({"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
         for column in columns:
             parts = [pa.array([], kind)]
-            for texts in whole_texts(column, 8 << 20):
+            for texts in whole_texts(column, 1 << 20):
                 best, score, rejected = model.judge(texts)
                 parts.append(pa.StructArray.from_arrays(
                     [names.take(pa.array(np.where(best < 0, len(names) - 1, best))), pa.array(score), pa.array(rejected)],
