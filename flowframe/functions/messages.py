@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 # One CSV field preceded by its separator: a double-quoted field (quotes
 # doubled inside) or an unquoted run without commas.  A comma is prepended to
 # the line so that every field, including a leading or trailing empty one,
-# is matched exactly once.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# is matched exactly once.  The repetitions give nothing back, so a field of any
+# length needs no stack.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def decode_utf8(value: Column) -> Column:

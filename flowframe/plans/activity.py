@@ -206,9 +206,13 @@ def activity_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the activity log as JSON lines and read it back with an inferred
     schema (integers come back as bigint, missing fields as null)."""
     path = os.path.join(scratch_dir(spark, "activity-json"), "log")
-    files.write_json_lines(_log(spark, tables_dir), path)
+    log = _log(spark, tables_dir)
+    files.write_json_lines(log, path)
     back = files.read_json_lines(spark, path)
-    return back.select(*[F.col(c) for c in ACTIVITY_COLUMNS])
+    # A column without any value leaves no trace in the lines.
+    whole = {"int": "bigint"}
+    return back.select(*[F.col(c) if c in back.columns else F.lit(None).cast(whole.get(t, t)).alias(c)
+                         for c, t in log.select(*ACTIVITY_COLUMNS).dtypes])
 
 
 ACTIVITY_JSON_ROUNDTRIP_SQL = """

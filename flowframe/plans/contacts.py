@@ -13,6 +13,7 @@ Fields are read with JSON kinds respected: ``name`` only when a string,
 from __future__ import annotations
 
 import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,15 +53,16 @@ p AS (SELECT id, data,
 """
 
 
-def contact_json_fields(spark: SparkSession, tables_dir: str, table: str = "contact_fields") -> DataFrame:
-    """Name, phone and country of every contact, inserted into a named sink
-    table (created as Parquet at a shared location when it does not exist;
-    its rows are replaced by this run's); returns the table."""
+def contact_json_fields(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Name, phone and country of every contact, added to a named sink table
+    (created as Parquet at a shared location when it does not exist; without a
+    name, a table of this run's own); returns the table."""
+    table = table or f"contact_fields_{uuid.uuid4().hex[:12]}"
     rows = fields(_contacts(spark, tables_dir)).select("id", "name", "tel", "country")
     location = os.path.join(scratch_dir(spark, "contact-fields"), table)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id BIGINT, name STRING, tel BIGINT, country STRING) "
               f"USING parquet LOCATION '{location}'")
-    rows.write.insertInto(table, overwrite=True)
+    rows.write.insertInto(table)
     return spark.table(table)
 
 
@@ -86,7 +88,7 @@ def increment_tel(data: Column, by: int = 1) -> Column:
     head = F.regexp_extract(data, TEL_SPLICE, 1)
     num = F.regexp_extract(data, TEL_SPLICE, 2)
     tail = F.regexp_extract(data, TEL_SPLICE, 3)
-    spliced = F.concat(head, (num.cast("bigint") + F.lit(by)).cast("string"), tail)
+    spliced = F.concat(head, (num.cast("decimal(38,0)") + F.lit(by)).cast("decimal(38,0)").cast("string"), tail)
     return (F.when(is_int & single, spliced)
              .when(is_int, J.increment_field(data, "tel", by))
              .otherwise(data))

@@ -7,9 +7,9 @@ as Structured Streaming queries where the feed is consumed as a stream, with
 checkpoints so a restarted query resumes without loss or repeats.
 
 Consumer replays repeat whole records (same topic, partition and offset, so
-also the same append time); every job keeps one row per record.  On streams
-the de-duplication key includes the append time and a watermark on it, which
-bounds the de-duplication state.
+also the same append time); every job keeps one row per record.  Streams
+remember every record they have seen, in RocksDB state, so no record is lost for
+coming late.
 """
 
 from __future__ import annotations
@@ -23,12 +23,10 @@ from flowframe.functions import messages as M
 from flowframe.functions import text as T
 from flowframe.functions.geo import haversine_km
 from flowframe.session import scratch_dir
-from flowframe.streaming.runner import run_available
+from flowframe.streaming.runner import run_available, use_rocksdb_state
 from flowframe.tables import read_table, read_table_stream
 
 RECORD_KEY = ["topic", "partition", "offset"]
-# How long after a record's append time a replayed copy may still arrive.
-REPLAY_HORIZON = "2 hours"
 
 
 def feed(spark: SparkSession, tables_dir: str, topic: str | None = None,
@@ -41,11 +39,9 @@ def feed(spark: SparkSession, tables_dir: str, topic: str | None = None,
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; streams de-duplicate within
-    the replay horizon of the append time, so state stays bounded."""
+    """One row per ``(topic, partition, offset)``, however late it comes."""
     if records.isStreaming:
-        return (records.withWatermark("ts", REPLAY_HORIZON)
-                       .dropDuplicates(RECORD_KEY + ["ts"]))
+        use_rocksdb_state(records.sparkSession)
     return records.dropDuplicates(RECORD_KEY)
 
 

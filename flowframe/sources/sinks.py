@@ -17,9 +17,7 @@ def console(df: DataFrame, rows: int = 20, truncate: bool = False, checkpoint: s
         return
     writer = (df.writeStream.format("console").option("numRows", rows).option("truncate", truncate)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    query = writer.start()
-    query.awaitTermination(900)
-    query.stop()
+    writer.start().awaitTermination()
 
 
 def write_routes(df: DataFrame, routes: dict[str, Column], folder: str, fmt: str = "parquet",

@@ -23,13 +23,14 @@ class StreamTimeout(RuntimeError):
 def run_available(stream: DataFrame, checkpoint: str, *, path: str | None = None,
                   fmt: str = "parquet", output_mode: str = "append",
                   batch_sink: Callable[[DataFrame, int], None] | None = None,
-                  query_name: str | None = None, timeout_s: float = 900.0,
+                  query_name: str | None = None, timeout_s: float | None = None,
                   options: dict[str, str] | None = None) -> list[dict]:
     """Process all available input, then stop; returns the progress reports.
 
     Output goes to a file sink at ``path`` (exactly once through the sink's
     own commit log) or to ``batch_sink(batch_df, batch_id)`` for several or
     custom sinks (at least once; the sink should be idempotent per batch id).
+    The run takes as long as its input needs, unless ``timeout_s`` is given.
     """
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .outputMode(output_mode).trigger(availableNow=True))
@@ -43,8 +44,9 @@ def run_available(stream: DataFrame, checkpoint: str, *, path: str | None = None
         writer = writer.format(fmt).option("path", path)
     query = writer.start()
     try:
-        done = query.awaitTermination(timeout_s)
-        if not done:
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise StreamTimeout(f"stream did not finish within {timeout_s} s")
     finally:
         if query.isActive:
@@ -66,7 +68,7 @@ def rows_dropped_by_watermark(progress: list[dict]) -> int:
 def run_until_idle(stream: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str = "parquet",
                    output_mode: str = "append",
                    batch_sink: Callable[[DataFrame, int], None] | None = None,
-                   timeout_s: float = 900.0) -> list[dict]:
+                   timeout_s: float | None = None) -> list[dict]:
     """Process everything available, then stop, for stateful queries whose
     state has a time-to-live.
 

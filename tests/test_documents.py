@@ -14,8 +14,8 @@ def doc(name, tel, country):
     return json.dumps({"name": name, "tel": tel, "addr": {"country": country, "city": "c"}})
 
 
-# Made-up contacts: ids 1-4 with phones 123, 135, 124, 32 in countries X, Y, Z, Y.
-FOUR = [(1, doc("a", 123, "X")), (2, doc("b", 135, "Y")), (3, doc("c", 124, "Z")), (4, doc("d", 32, "Y"))]
+# Made-up contacts: two of the four share a country.
+FOUR = [(1, doc("a", 410, "K")), (2, doc("b", 55, "L")), (3, doc("c", 7, "L")), (4, doc("d", 900, "M"))]
 
 
 def contact_tables(spark, rows):
@@ -26,8 +26,8 @@ def test_tel_increment_keeps_document(spark):
     odd = FOUR + [(5, '{"tel": "77", "name": "q"}'), (6, '{"tel": null}'), (7, '{"name": "x", "tel": 1.5}'),
                   (8, '{"name": "m", "tel": 4'), (9, '{ "vip" : true,  "tel" : 9 ,"addr":{"city":"z"}}')]
     got = {r.id: r.data for r in contacts.contact_tel_increment(spark, contact_tables(spark, odd)).collect()}
-    assert [json.loads(got[i])["tel"] for i in range(1, 5)] == [124, 136, 125, 33]
-    assert json.loads(got[1])["addr"] == {"country": "X", "city": "c"}
+    assert [json.loads(got[i])["tel"] for i in range(1, 5)] == [411, 56, 8, 901]
+    assert json.loads(got[1])["addr"] == {"country": "K", "city": "c"}
     for i in (5, 6, 7, 8):
         assert got[i] == dict(odd)[i]
     assert got[9] == '{ "vip" : true,  "tel" : 10 ,"addr":{"city":"z"}}'
@@ -36,22 +36,22 @@ def test_tel_increment_keeps_document(spark):
 def test_running_sum_and_changelog(spark):
     t = contact_tables(spark, FOUR)
     run = {r.id: r.running_tel for r in contacts.contact_running_tel_sum(spark, t).collect()}
-    assert run == {1: 123, 2: 135, 3: 124, 4: 167}
+    assert run == {1: 410, 2: 55, 3: 62, 4: 900}
     log = contacts.contact_changelog_count_max(spark, t)
     rows = sorted((r.country, r.seq, r.op, r.cnt, r.max_tel) for r in log.collect())
-    assert rows == [("X", 1, "+I", 1, 123), ("Y", 1, "+I", 1, 135), ("Y", 2, "-U", 1, 135),
-                    ("Y", 3, "+U", 2, 135), ("Z", 1, "+I", 1, 124)]
+    assert rows == [("K", 1, "+I", 1, 410), ("L", 1, "+I", 1, 55), ("L", 2, "-U", 1, 55),
+                    ("L", 3, "+U", 2, 55), ("M", 1, "+I", 1, 900)]
     final = {r.country: (r.cnt, r.max_tel) for r in replay(log, ["country"], ["cnt", "max_tel"]).collect()}
-    assert final == {"X": (1, 123), "Y": (2, 135), "Z": (1, 124)}
+    assert final == {"K": (1, 410), "L": (2, 55), "M": (1, 900)}
 
 
 def test_accumulator_and_top_phones_on_variant(spark):
-    variant = [(1, doc("a", 123, "X")), (2, doc("b", 135, "Y")), (3, doc("c", 124, "Y")), (4, doc("d", 32, "Y"))]
-    t = contact_tables(spark, variant + [(5, '{"name": "e", "addr": {"country": "Y"}}')])
+    variant = FOUR[:3] + [(4, doc("d", 900, "L"))]
+    t = contact_tables(spark, variant + [(5, '{"name": "e", "addr": {"country": "L"}}')])
     sums = {r.country: (r.cnt, r.tel_sum) for r in contacts.contact_count_sum(spark, t).collect()}
-    assert sums == {"X": (1, 123), "Y": (4, 291)}
+    assert sums == {"K": (1, 410), "L": (4, 962)}
     top = sorted((r.country, r.rank, r.tel) for r in contacts.contact_top2_tel(spark, t).collect())
-    assert top == [("X", 1, 123), ("Y", 1, 135), ("Y", 2, 124)]
+    assert top == [("K", 1, 410), ("L", 1, 900), ("L", 2, 55)]
 
 
 def test_fields_respect_json_kinds(spark):
@@ -69,8 +69,8 @@ def test_name_split_keeps_empty_pieces(spark):
 
 def test_routes_may_overlap(spark):
     t = contact_tables(spark, FOUR)
-    got = sorted((r.route, r.id) for r in contacts.contact_multi_sink(spark, t, max_id=3, s='"Y"').collect())
-    assert got == [("first", 1), ("first", 2), ("first", 3), ("second", 2), ("second", 4)]
+    got = sorted((r.route, r.id) for r in contacts.contact_multi_sink(spark, t, max_id=3, s='"L"').collect())
+    assert got == [("first", 1), ("first", 2), ("first", 3), ("second", 2), ("second", 3)]
 
 
 def test_index_actions_and_bulk_sending(spark, tmp_path):
@@ -78,7 +78,7 @@ def test_index_actions_and_bulk_sending(spark, tmp_path):
     t = contact_tables(spark, FOUR + [(5, "{bad")])
     acts = contacts.contact_index_actions(spark, t)
     got = {r.doc_id: r.index_name for r in acts.collect()}
-    assert got == {"1": "x", "2": "y", "3": "z", "4": "y", "5": "unknown"}
+    assert got == {"1": "k", "2": "l", "3": "l", "4": "m", "5": "unknown"}
     out = str(tmp_path)
 
     class FlakySender:
