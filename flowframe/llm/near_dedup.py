@@ -145,7 +145,7 @@ def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     .select(*columns, "near"))
         members = written(rest, "members")
         labels = smallest_reachable(links)
-        compared *= 4
+        compared *= 16
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
