@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # is matched exactly once.  The repetitions give nothing back, so a field of any
 # length needs no stack.
 CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
+# The same for regular expression engines that never backtrack, as SQL statements of these jobs need it.
+CSV_FIELD_PATTERN_SQL = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def decode_utf8(value: Column) -> Column:

@@ -107,7 +107,7 @@ def _feed_sql(topic: str) -> str:
 WITH r AS (SELECT DISTINCT topic, partition, "offset", ts, key, value FROM feed_messages WHERE topic = '{topic}'),
 l AS (SELECT *, regexp_replace(regexp_replace(regexp_replace(decode(value), '^\\[b''', ''),
                   '\\\\r\\\\n''\\]$', ''), '[\\r\\n]+$', '') AS line FROM r),
-s AS (SELECT *, list_transform(regexp_extract_all(',' || line, '{M.CSV_FIELD_PATTERN}', 1),
+s AS (SELECT *, list_transform(regexp_extract_all(',' || line, '{M.CSV_FIELD_PATTERN_SQL}', 1),
                   lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                             THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) AS f FROM l)
 """
