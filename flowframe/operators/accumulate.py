@@ -3,9 +3,9 @@
 An :class:`Accumulator` says how to build partial states from a batch of
 rows, how to merge partial states, and how to read final values - each step
 working on whole pandas frames grouped by key, so one Python call serves
-thousands of groups.  :func:`aggregate` runs it in two phases like Spark's
-built-in aggregates: partial states per Arrow batch (``mapInPandas``), a
-shuffle of those small states by key, then one merge per shuffled partition.
+thousands of groups; ``merge`` keeps the order in which keys first appear.  :func:`aggregate` runs it in two phases like Spark's
+built-in aggregates: partial states per Arrow batch, a shuffle of those small
+states by key, then a merge of the sorted states, a batch at a time.
 A hot key therefore ships one small state per input batch, never its rows.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -91,6 +92,20 @@ def _key_schema(df: DataFrame, keys: Sequence[str]) -> str:
     return ", ".join(f"`{k}` {types[k]}" for k in keys)
 
 
+# Integers stay integers beside nulls, where pandas would turn them into floats.
+_INTEGERS = {pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype()}
+
+
+def _frame(batch: pa.RecordBatch) -> pd.DataFrame:
+    return pa.Table.from_batches([batch]).to_pandas(types_mapper=_INTEGERS.get)
+
+
+def _batch(frame: pd.DataFrame, columns: list[str], like: pa.Schema) -> pa.RecordBatch:
+    """The columns as Arrow; those that ``like`` has keep its types."""
+    return pa.record_batch([pa.array(frame[c], like.field(c).type if c in like.names else None, from_pandas=True)
+                            for c in columns], columns)
+
+
 def aggregate(df: DataFrame, keys: Sequence[str], acc: Accumulator) -> DataFrame:
     """Apply ``acc`` per key in two phases; returns ``keys + result columns``."""
     keys = list(keys)
@@ -98,19 +113,27 @@ def aggregate(df: DataFrame, keys: Sequence[str], acc: Accumulator) -> DataFrame
     state_cols = [c.strip().split()[0] for c in acc.state_schema.split(",")]
     result_cols = [c.strip().split()[0] for c in acc.result_schema.split(",")]
 
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if not pdf.empty:
-                yield acc.partial(pdf, keys)[keys + state_cols]
-
-    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The states of this shuffle partition are small (one per key and
-        # input batch), so they are merged together in one frame.
-        frames = [b for b in batches if not b.empty]
-        if frames:
-            merged = acc.merge(pd.concat(frames, ignore_index=True), keys)
-            yield acc.result(merged, keys)[keys + result_cols]
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield _batch(acc.partial(_frame(batch), keys), keys + state_cols, batch.select(keys).schema)
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # States come sorted by key; only the last key of a batch can go on in the next.
+        waiting, like = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            like = batch.select(keys).schema
+            states = _frame(batch)
+            merged = acc.merge(states if waiting is None else pd.concat([waiting, states], ignore_index=True), keys)
+            waiting = merged.iloc[-1:]
+            if len(merged) > 1:
+                yield _batch(acc.result(merged.iloc[:-1], keys), keys + result_cols, like)
+        if waiting is not None:
+            yield _batch(acc.result(waiting, keys), keys + result_cols, like)
 
     cols = keys + [c for c in df.columns if c not in keys]
-    states = df.select(*cols).mapInPandas(partials, f"{key_ddl}, {acc.state_schema}")
-    return states.repartition(*keys).mapInPandas(final, f"{key_ddl}, {acc.result_schema}")
+    states = df.select(*cols).mapInArrow(partials, f"{key_ddl}, {acc.state_schema}")
+    return (states.repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(final, f"{key_ddl}, {acc.result_schema}"))

@@ -199,17 +199,17 @@ def adaptive_segment(df: DataFrame, keys: Sequence[str], order_value: Column,
     """A segment column sized from the data.
 
     One aggregation (partial per task, one row per key, then one row in
-    all) finds the key with the most rows and the span of its ordering
-    values; the width is chosen so that this key's segments hold about
-    ``target_rows`` rows each.  Every other key is smaller, so no segment of
-    any key is expected to exceed that size.  ``order_value`` must be numeric
-    and increase with the scan order (e.g. ``unix_micros(ts)`` or an id).
+    all) finds, among the keys with more than ``target_rows`` rows, the one
+    whose rows lie closest together; the width is chosen so that its segments
+    hold about ``target_rows`` rows each.  A key's rows are taken as evenly
+    spread over its span.  ``order_value`` must be numeric and increase with the
+    scan order (e.g. ``unix_micros(ts)`` or an id).
     """
     per_key = df.groupBy(*keys).agg(F.count("*").alias("n"), F.min(order_value).alias("lo"),
                                     F.max(order_value).alias("hi"))
-    top = per_key.agg(F.max(F.struct("n", (F.col("hi") - F.col("lo")).alias("span"))).alias("t")).first()
-    width = min_width
-    if top is not None and top["t"] is not None and top["t"]["n"]:
-        n, span = top["t"]["n"], top["t"]["span"] or 0
-        width = max(min_width, int(span * target_rows // n) + 1)
+    span = (F.col("hi") - F.col("lo")).cast("double")
+    found = per_key.agg(F.min(F.when(F.col("n") > target_rows, span * target_rows / F.col("n"))).alias("dense"),
+                        F.max(span).alias("all")).first()
+    # Without a large key one segment spans every key.
+    width = max(min_width, int(found["all"] or 0 if found["dense"] is None else found["dense"]) + 1)
     return F.floor(order_value / F.lit(width)).cast("bigint")

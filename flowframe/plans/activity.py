@@ -220,3 +220,47 @@ SELECT ts, user_id, session_id, item_in_session::BIGINT AS item_in_session, firs
        song, artist, length, status::BIGINT AS status, location
 FROM activity_log
 """
+
+
+def churn_features(log: DataFrame) -> DataFrame:
+    """One row per listener: whether they cancelled, and what they did before.
+
+    Nothing at or after a listener's first cancellation is counted, so a model
+    never sees what it is to predict.  Repeated rows count once."""
+    rows = log.filter(F.col("user_id").rlike(r"\P{IsWhite_Space}")).distinct()
+    cut_offs = (rows.filter(F.col("page") == "Cancellation Confirmation")
+                    .groupBy("user_id").agg(F.min("ts").alias("cut_off")))
+    before = F.col("cut_off").isNull() | (F.col("ts") < F.col("cut_off"))
+    played = before & (F.col("page") == "NextSong")
+    return (rows.join(cut_offs, "user_id", "left").groupBy("user_id").agg(
+        F.bool_or(F.col("cut_off").isNotNull()).alias("churned"),
+        F.count_if(before).alias("events"),
+        F.count_distinct(F.when(before, F.col("session_id"))).alias("sessions"),
+        F.count_distinct(F.when(before, F.floor(F.col("ts") / 86_400_000))).alias("active_days"),
+        F.count_if(played).alias("songs"),
+        F.count_distinct(F.when(played, F.col("artist"))).alias("artists"),
+        F.coalesce(F.sum(F.when(played, F.col("length"))), F.lit(0.0)).alias("listened_seconds"),
+        *[F.count_if(before & (F.col("page") == page)).alias(name) for page, name in (
+            ("Thumbs Up", "thumbs_up"), ("Thumbs Down", "thumbs_down"), ("Submit Downgrade", "downgrades"))]))
+
+
+def churn_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows for a churn model, one per listener."""
+    return churn_features(_log(spark, tables_dir))
+
+
+CHURN_TRAINING_TABLE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM activity_log WHERE trim(user_id) <> ''),
+c AS (SELECT user_id, min(ts) AS cut_off FROM r WHERE page = 'Cancellation Confirmation' GROUP BY user_id),
+b AS (SELECT r.* FROM r LEFT JOIN c USING (user_id) WHERE cut_off IS NULL OR ts < cut_off),
+u AS (SELECT DISTINCT user_id FROM r)
+SELECT u.user_id, u.user_id IN (SELECT user_id FROM c) AS churned, count(b.ts)::BIGINT AS events,
+  count(DISTINCT session_id)::BIGINT AS sessions, count(DISTINCT ts // 86400000)::BIGINT AS active_days,
+  (count(*) FILTER (page = 'NextSong'))::BIGINT AS songs,
+  (count(DISTINCT artist) FILTER (page = 'NextSong'))::BIGINT AS artists,
+  coalesce(sum(length) FILTER (page = 'NextSong'), 0) AS listened_seconds,
+  (count(*) FILTER (page = 'Thumbs Up'))::BIGINT AS thumbs_up,
+  (count(*) FILTER (page = 'Thumbs Down'))::BIGINT AS thumbs_down,
+  (count(*) FILTER (page = 'Submit Downgrade'))::BIGINT AS downgrades
+FROM u LEFT JOIN b USING (user_id) GROUP BY u.user_id
+"""

@@ -25,7 +25,7 @@ from flowframe.functions import text as T
 from flowframe.operators import accumulate
 from flowframe.operators.changelog import changelog
 from flowframe.operators.scan import Running, keyed_scan, number_segment
-from flowframe.session import scratch_dir
+from flowframe.session import scratch_dir, written
 from flowframe.sources import index
 from flowframe.tables import read_table
 
@@ -341,3 +341,45 @@ def contact_top_phones_aggregate(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 CONTACT_TOP_PHONES_AGGREGATE_SQL = CONTACT_TOP2_TEL_SQL
+
+
+def directory_entry(contact: Column) -> Column:
+    """A directory row from a whole contact row; the country without case and padding."""
+    doc = J.parse(contact["data"])
+    country = F.regexp_replace(J.string_at(doc, "$.addr.country"), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    return F.struct(J.string_at(doc, "$.name").alias("name"), J.integer_at(doc, "$.tel").alias("tel"),
+                    F.lower(country).alias("country"), J.string_at(doc, "$.addr.city").alias("city"))
+
+
+def has_name_and_country(entry: Column) -> Column:
+    return entry["name"].rlike(r"\P{IsWhite_Space}") & entry["country"].rlike(r"\P{IsWhite_Space}")
+
+
+def directory(contacts: DataFrame, ages: DataFrame, quarantine: str, to_entry=directory_entry,
+              accept=has_name_and_country) -> DataFrame:
+    """A clean directory of the accepted contacts with their ages; the others go
+    unchanged to a Parquet table at ``quarantine``.
+
+    ``to_entry`` makes a struct from the whole contact row and ``accept`` judges
+    it.  Both take and return a column, so they can be expressions or functions
+    of the caller's own (see ``operators.udfs``).  A verdict of null refuses."""
+    row = F.struct("id", "data")
+    judged = written(contacts.select("id", "data", to_entry(row).alias("entry"))
+                     .withColumn("accepted", F.coalesce(accept(F.col("entry")), F.lit(False))), "judged-contacts")
+    judged.filter(~F.col("accepted")).select("id", "data").write.parquet(quarantine)
+    return (judged.filter("accepted").select("id", "entry.*").join(ages.select("id", "age"), "id", "left"))
+
+
+def contact_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contacts that have a name and a country, with their ages."""
+    return directory(_contacts(spark, tables_dir), read_table(spark, tables_dir, "contact_ages"),
+                     os.path.join(scratch_dir(spark, "contact-directory"), "quarantine"))
+
+
+CONTACT_DIRECTORY_SQL = _FIELDS_SQL + """
+, d AS (SELECT id, name, tel, lower(trim(country)) AS country,
+        CASE WHEN json_valid(data) AND json_type(CASE WHEN json_valid(data) THEN data END, '$.addr.city') = 'VARCHAR'
+             THEN data ->> '$.addr.city' END AS city FROM p)
+SELECT d.id, name, tel, country, city, age FROM d LEFT JOIN contact_ages a ON a.id = d.id
+WHERE trim(name) <> '' AND country <> ''
+"""

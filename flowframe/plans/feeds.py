@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from flowframe.functions import messages as M
 from flowframe.functions import text as T
 from flowframe.functions.geo import haversine_km
+from flowframe.operators.scan import Running, adaptive_segment, keyed_running
 from flowframe.session import scratch_dir
 from flowframe.streaming.runner import run_available, use_rocksdb_state
 from flowframe.tables import read_table, read_table_stream
@@ -441,3 +442,62 @@ def consume_records(spark: SparkSession, records_folder: str, sink_dir: str,
     out = os.path.join(sink_dir, "records")
     run_available(stream, os.path.join(sink_dir, "checkpoint"), path=out)
     return spark.read.schema(RECORD_DDL).parquet(out)
+
+
+# ---------------------------------------------------------------- feed health and joint monitoring
+
+def sensor_hourly_monitor(spark: SparkSession, tables_dir: str, limit: float = 0.5) -> DataFrame:
+    """Settlement readings and alerts of each hour beside the snow load on the
+    structure.  Readings that a producer sent again count once."""
+    none = F.lit(None).cast("double")
+    settled = settlement_readings(spark, tables_dir).select("reading_time", F.col("value").alias("settled"),
+                                                            none.alias("snow"))
+    snow = snow_load_readings(spark, tables_dir).select("reading_time", none.alias("settled"),
+                                                        F.col("value").alias("snow"))
+    size = F.abs(F.col("settled"))
+    return (settled.union(snow).distinct().groupBy(F.date_trunc("hour", "reading_time").alias("hour"))
+            .agg(F.count("settled").alias("settlement_count"), F.avg("settled").alias("settlement_mean"),
+                 F.max(size).alias("settlement_peak"), F.count_if(size >= limit).alias("alerts"),
+                 F.count("snow").alias("snow_count"), F.avg("snow").alias("snow_mean"), F.max("snow").alias("snow_max")))
+
+
+SENSOR_HOURLY_MONITOR_SQL = f"""
+WITH a AS (SELECT DISTINCT reading_time, value AS v, NULL::DOUBLE AS w FROM ({SETTLEMENT_READINGS_SQL})
+           UNION ALL SELECT DISTINCT reading_time, NULL, value FROM ({SNOW_LOAD_READINGS_SQL}))
+SELECT date_trunc('hour', reading_time) AS hour, count(v)::BIGINT AS settlement_count, avg(v) AS settlement_mean,
+       max(abs(v)) AS settlement_peak, (count(*) FILTER (abs(v) >= 0.5))::BIGINT AS alerts,
+       count(w)::BIGINT AS snow_count, avg(w) AS snow_mean, max(w) AS snow_max
+FROM a GROUP BY 1
+"""
+
+
+def partition_audit(records: DataFrame) -> DataFrame:
+    """For each topic partition its lost and replayed records, and how far a
+    record's time lies behind that of earlier offsets (the lateness that a
+    consumer must allow)."""
+    unique = records.groupBy(*RECORD_KEY).agg(F.min(F.unix_micros("ts")).alias("t"), F.count("*").alias("copies"))
+    scanned = keyed_running(unique, ["topic", "partition"], ["offset"],
+                            adaptive_segment(records, ["topic", "partition"], F.col("offset")),
+                            latest=Running("max", F.col("t"), inclusive=False))
+    first, last, n = F.min("offset"), F.max("offset"), F.count("*")
+    return scanned.groupBy("topic", "partition").agg(
+        n.alias("records"), (F.sum("copies") - n).alias("replayed_rows"), first.alias("first_offset"),
+        last.alias("last_offset"), (last - first + 1 - n).alias("missing_offsets"),
+        F.max(F.greatest(F.col("latest") - F.col("t"), F.lit(0))).alias("max_disorder_us"))
+
+
+def feed_partition_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost, replayed and out-of-order records of every topic partition."""
+    return partition_audit(feed(spark, tables_dir))
+
+
+FEED_PARTITION_AUDIT_SQL = """
+WITH r AS (SELECT topic, partition, "offset", min(epoch_us(ts)) AS t, count(*) AS copies FROM feed_messages GROUP BY ALL),
+s AS (SELECT *, max(t) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM r)
+SELECT topic, partition, count(*)::BIGINT AS records, (sum(copies) - count(*))::BIGINT AS replayed_rows,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       (max("offset") - min("offset") + 1 - count(*))::BIGINT AS missing_offsets,
+       max(greatest(coalesce(latest - t, 0), 0))::BIGINT AS max_disorder_us
+FROM s GROUP BY ALL
+"""

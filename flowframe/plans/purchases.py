@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flowframe.operators import accumulate
 from flowframe.operators.scan import Running, adaptive_segment, keyed_lag, keyed_running, number_segment
 from flowframe.operators.windows import drop_late, gap_sessions
+from flowframe.sources.files import EXACT_CSV, READ_CSV
 from flowframe.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -217,8 +218,6 @@ PURCHASE_COLUMNS = ["purchase_id", "ts", "name", "price"]
 # Text formats carry times with microseconds and an explicit UTC offset.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_OPTIONS = {"timestampFormat": TIME_FORMAT, "ignoreNullFields": "false"}
-CSV_OPTIONS = {"timestampFormat": TIME_FORMAT, "quote": '"', "escape": '"',
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _publish_and_read(spark: SparkSession, messages: DataFrame, purpose: str) -> DataFrame:
@@ -248,10 +247,10 @@ def purchase_csv_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish purchases as one CSV line per message and parse them back
     with the declared schema (null as an empty field)."""
     p = _purchases(spark, tables_dir)
-    msgs = p.select(F.to_csv(F.struct(*PURCHASE_COLUMNS), CSV_OPTIONS).cast("binary").alias("value"),
+    msgs = p.select(F.to_csv(F.struct(*PURCHASE_COLUMNS), EXACT_CSV).cast("binary").alias("value"),
                     "purchase_id")
     back = _publish_and_read(spark, msgs, "purchase-csv")
-    return (back.select(F.from_csv(F.col("value").cast("string"), PURCHASE_DDL, CSV_OPTIONS).alias("r"))
+    return (back.select(F.from_csv(F.col("value").cast("string"), PURCHASE_DDL, READ_CSV).alias("r"))
                 .select("r.*"))
 
 
@@ -317,10 +316,11 @@ def purchase_ttl_running_total(spark: SparkSession, tables_dir: str, ttl_ms: int
 PURCHASE_TTL_RUNNING_TOTAL_SQL = PURCHASE_RUNNING_TOTAL_SQL
 
 
-def event_timers_stream(purchases_stream: DataFrame, delay_s: int = 2, watermark: str = "0 seconds") -> DataFrame:
+def event_timers_stream(purchases_stream: DataFrame, watermark: str, delay_s: int = 2) -> DataFrame:
     """Stream form of the per-purchase timers: an event-time stateful
     processor per shop; a timer fires once the watermark passes it and emits
-    the shop's total of all purchases that have arrived by then."""
+    the shop's total of all purchases that have arrived by then.  Purchases
+    later than ``watermark`` are dropped, so the caller states it."""
     from flowframe.streaming.stateful import EventTimer
     return (purchases_stream.select("name", "ts", "price").withWatermark("ts", watermark)
             .groupBy("name")
@@ -329,10 +329,11 @@ def event_timers_stream(purchases_stream: DataFrame, delay_s: int = 2, watermark
                                         "Append", "EventTime"))
 
 
-def recent_max_stream(purchases_stream: DataFrame, watermark: str = "30 minutes") -> DataFrame:
+def recent_max_stream(purchases_stream: DataFrame, watermark: str) -> DataFrame:
     """Stream form of the recent maximum: each purchase is released once the
     watermark passes its time, in event-time order per shop, with the largest
-    price among it and the shop's two preceding purchases."""
+    price among it and the shop's two preceding purchases.  Purchases later
+    than ``watermark`` are dropped, so the caller states it."""
     from flowframe.streaming.stateful import RecentMaxInOrder
     return (purchases_stream.select("purchase_id", "name", "ts", "price").withWatermark("ts", watermark)
             .groupBy("name")

@@ -17,6 +17,11 @@ EXACT_CSV = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# For reading: a field may hold line breaks, and an empty text in quotes is no
+# null.  Spark needs a mark for nulls that no text is equal to.
+READ_CSV = EXACT_CSV | {"multiLine": "true", "nullValue": "\uE000", "emptyValue": ""}
+# A file whose fields hold line breaks is read by one task, so files stay small.
+CSV_FILE_ROWS = 1_000_000
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -26,22 +31,22 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
 
 def read_csv_text(spark: SparkSession, path: str, header: bool = True,
-                  encoding: str = "UTF-8", multiline: bool = False) -> DataFrame:
+                  encoding: str = "UTF-8") -> DataFrame:
     """CSV with a header where every column stays text (no inference)."""
-    return (spark.read.options(**EXACT_CSV).option("header", header)
-            .option("encoding", encoding).option("multiLine", multiline)
+    return (spark.read.options(**READ_CSV).option("header", header).option("encoding", encoding)
             .option("inferSchema", "false").csv(path))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
                    header: bool = True) -> DataFrame:
     """CSV under a declared schema."""
-    return spark.read.options(**EXACT_CSV).option("header", header).schema(schema).csv(path)
+    return spark.read.options(**READ_CSV).option("header", header).schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
     """CSV files with a header; fields holding separators or quotes are quoted."""
-    df.write.mode("overwrite").options(**EXACT_CSV).option("header", header).csv(path)
+    (df.write.mode("overwrite").options(**EXACT_CSV).option("maxRecordsPerFile", CSV_FILE_ROWS)
+       .option("header", header).csv(path))
     return path
 
 

@@ -112,7 +112,7 @@ def test_event_timers_as_a_stream(spark, tmp_path):
     spark.createDataFrame(rows, "purchase_id long, ts timestamp, name string, price float").write.parquet(src)
     stream = spark.readStream.schema("purchase_id long, ts timestamp, name string, price float").parquet(src)
     out = str(tmp_path / "out")
-    run_available(purchases.event_timers_stream(stream), str(tmp_path / "cp"), path=out)
+    run_available(purchases.event_timers_stream(stream, "0 seconds"), str(tmp_path / "cp"), path=out)
     got = spark.read.parquet(out).filter("name <> '~end'").collect()
     fired = {(r["name"], int(r.fire_time.replace(tzinfo=UTC).timestamp())): round(r.total, 1) for r in got}
     assert fired == {("A", 4): 12.5, ("A", 6): 12.5, ("A", 8): 12.5, ("A", 13): 12.5,
@@ -132,6 +132,6 @@ def test_recent_max_as_a_stream_in_two_batches(spark, tmp_path):
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(str(src)))
     out = str(tmp_path / "out")
-    run_available(purchases.recent_max_stream(stream), str(tmp_path / "cp"), path=out)
+    run_available(purchases.recent_max_stream(stream, "30 minutes"), str(tmp_path / "cp"), path=out)
     got = spark.read.parquet(out).filter("name <> '~end'").orderBy("name", "ts").collect()
     assert [round(r.max_price, 1) for r in got] == [5.0, 5.0, 5.0, 4.0, 7.5, 7.5, 7.5]
