@@ -13,8 +13,8 @@ def valid_lat_lon(lat: Column, lon: Column) -> Column:
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
-                 decimals: int = 3) -> Column:
-    """Haversine distance in km, rounded half-even; null on missing or
+                 decimals: int | None = 3) -> Column:
+    """Haversine distance in km, rounded half-even (None: not rounded); null on missing or
     out-of-range coordinates.  The ``asin`` argument is clamped to 1 so that
     antipodal points round cleanly."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
@@ -23,4 +23,4 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     d = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
     ok = valid_lat_lon(lat1, lon1) & valid_lat_lon(lat2, lon2)
-    return F.when(ok, F.bround(d, decimals))
+    return F.when(ok, d if decimals is None else F.bround(d, decimals))

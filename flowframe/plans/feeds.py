@@ -501,3 +501,34 @@ SELECT topic, partition, count(*)::BIGINT AS records, (sum(copies) - count(*))::
        max(greatest(coalesce(latest - t, 0), 0))::BIGINT AS max_disorder_us
 FROM s GROUP BY ALL
 """
+
+
+def station_balance(records: DataFrame) -> DataFrame:
+    """Trips out of and into each station, the bikes left there, and the distance
+    ridden from it.  Trips with the same fields are one trip sent again."""
+    trips = with_fields(records).filter((F.size("f") >= 11) & (_f(0) != "ride_id")).select("f").distinct()
+    km = haversine_km(*[M.finite_number(_f(i)) for i in (7, 8, 9, 10)], decimals=None)
+    out = F.struct(_f(4).alias("station"), F.lit(1).alias("left"), F.lit(0).alias("came"), km.alias("km"))
+    back = F.struct(_f(5).alias("station"), F.lit(0).alias("left"), F.lit(1).alias("came"),
+                    F.lit(None).cast("double").alias("km"))
+    return (trips.select(F.inline(F.array(out, back))).filter(F.col("station").rlike(r"\P{IsWhite_Space}"))
+            .groupBy("station").agg(F.sum("left").alias("departures"), F.sum("came").alias("arrivals"),
+                                    F.sum(F.col("came") - F.col("left")).alias("surplus"),
+                                    F.sum("km").alias("departed_km")))
+
+
+def bike_station_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures, arrivals and surplus of bikes at every station."""
+    return station_balance(feed(spark, tables_dir, "bike_trips"))
+
+
+_STATION_TRIPS_SQL = (TRIP_DISTANCE_STREAM_SQL
+                      .replace('SELECT partition, "offset", f[1] AS ride_id', 'SELECT DISTINCT f, f[1] AS ride_id')
+                      .replace('SELECT partition, "offset", ride_id', 'SELECT f[5] AS a, f[6] AS b')
+                      .replace("round_even(", "(").replace(", 3) END", ") END"))
+BIKE_STATION_BALANCE_SQL = f"""
+WITH t AS ({_STATION_TRIPS_SQL}),
+e AS (SELECT a AS station, 1 AS l, 0 AS c, distance_km AS km FROM t UNION ALL SELECT b, 0, 1, NULL FROM t)
+SELECT station, sum(l)::BIGINT AS departures, sum(c)::BIGINT AS arrivals, sum(c - l)::BIGINT AS surplus,
+       sum(km) AS departed_km FROM e WHERE trim(station) <> '' GROUP BY station
+"""
