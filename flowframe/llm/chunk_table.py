@@ -8,6 +8,7 @@ one is encoded once and its ids are joined back by position.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,24 +32,50 @@ def unused_character(texts: pa.Array) -> str:
     return next(c for c in map(chr, range(0x10FFFD, 0, -1)) if not pc.any(pc.match_substring(texts, c)).as_py())
 
 
+class KnownChunks:
+    """Distinct chunks and their ids, which can serve one batch of texts after another.
+
+    Beyond ``most_bytes`` it begins anew, so its size doesn't depend on the texts."""
+
+    def __init__(self, most_bytes: int = 32 << 20):
+        self.most_bytes = most_bytes
+        self._clear()
+
+    def _clear(self) -> None:
+        self.chunks, self.ends, self.ids = pa.array([], pa.large_string()), np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def places(self, chunks: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> np.ndarray:
+        """Where the given distinct chunks are, once those that are new have been encoded."""
+        if self.chunks.nbytes + self.ends.nbytes + self.ids.nbytes > self.most_bytes:
+            self._clear()
+        at = pc.index_in(chunks, value_set=self.chunks)
+        new, places = chunks.filter(at.is_null()), at.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        places[places < 0] = len(self.chunks) + np.arange(len(new))
+        sizes, ids = [np.zeros(0, np.int64)], [self.ids]
+        for first in range(0, len(new), 5_000):  # a tokenizer's results take far more room than the ids
+            found = encode(new.slice(first, 5_000).to_pylist())
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(sizes[-1].sum())))
+        self.chunks, self.ids = pa.concat_arrays([self.chunks, new]), np.concatenate(ids)
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))))
+        return places
+
+
 class ChunkTable:
-    """The distinct chunks of some texts, given with ``mark`` before each chunk but the first.
+    """The chunks of some texts, given with ``mark`` before each chunk but the first.
 
-    An empty text has no chunk."""
+    An empty text has no chunk.  Chunks in ``known`` are not encoded again."""
 
-    def __init__(self, marked: pa.Array, mark: str, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, marked: pa.Array, mark: str, encode: Callable[[list[str]], list[list[int]]],
+                 known: KnownChunks | None = None):
         lists = pc.split_pattern(marked, pattern=mark)
         self.counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
         filled = pc.not_equal(marked, "").to_numpy(zero_copy_only=False)
         chunks = lists.flatten().filter(pa.array(np.repeat(filled, self.counts))).dictionary_encode()
         self.counts[~filled] = 0
-        self.numbers = chunks.indices.to_numpy()
-        sizes, ids = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
-        for first in range(0, len(chunks.dictionary), 5_000):  # a tokenizer's results take far more room than the ids
-            found = encode(chunks.dictionary.slice(first, 5_000).to_pylist())
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter((i for x in found for i in x), np.int32, int(sizes[-1].sum())))
-        self.ends, self.ids = np.cumsum(np.concatenate(sizes)), np.concatenate(ids)
+        known = known or KnownChunks()
+        self.numbers = known.places(chunks.dictionary, encode)[chunks.indices.to_numpy()]
+        self.ends, self.ids = known.ends, known.ids
 
     def ids_with_end(self, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, an end id after each text, and where each text's ids begin and end."""
@@ -62,7 +89,7 @@ class ChunkTable:
         return out, borders + np.arange(len(self.counts) + 1)
 
     def joined(self, values: list[str], between: str) -> pa.Array:
-        """For each text, the values of its chunks (one for each distinct chunk) as one string."""
+        """For each text, the values of its chunks (one for each known chunk) as one string."""
         borders = np.concatenate(([0], np.cumsum(self.counts)))
         each = pa.array(values, pa.large_string()).take(pa.array(self.numbers))
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), each),

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowframe.llm.chunk_table import ChunkTable, unused_character, whole_texts
+from flowframe.llm.chunk_table import ChunkTable, KnownChunks, unused_character, whole_texts
 from flowframe.session import scratch_dir
 from flowframe.tables import read_table
 
@@ -53,13 +53,13 @@ def marked_chunks(texts: pa.Array, start: str) -> pa.Array:
 
 @lru_cache(maxsize=1)
 def _tokenizer(rules: str):
-    """One tokenizer for all tasks of a worker."""
+    """One tokenizer, and the chunks that it has encoded, for all tasks of a worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(rules)
     library.encode_special_tokens = True
-    return library
+    return library, KnownChunks()
 
 
 def write_token_set(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
@@ -74,14 +74,14 @@ def write_token_set(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         rules = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _tokenizer(rules)
+        library, known = _tokenizer(rules)
         shard, begin = TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
             for texts in whole_texts(batch.column(1)):
                 start = unused_character(texts)
                 table = ChunkTable(marked_chunks(texts, start), start, lambda chunks: [
-                    x.ids for x in library.encode_batch_fast(chunks, add_special_tokens=False)])
+                    x.ids for x in library.encode_batch_fast(chunks, add_special_tokens=False)], known)
                 ids, ends = table.ids_with_end(end_id)
                 yield pa.record_batch(
                     [batch.column(0).slice(done, len(texts)), pa.array(np.full(len(texts), shard, np.int32)),

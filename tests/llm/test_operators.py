@@ -15,10 +15,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flowframe.llm import (exact_dedup, language, licences, mixture, near_dedup, quality, sentencepieces, token_files,
+from flowframe.llm import (chunk_table, exact_dedup, language, licences, mixture, near_dedup, quality, sentencepieces, token_files,
                            url_filter, warc)
 from tests.conftest import spark
 
@@ -133,6 +134,21 @@ def test_token_set_holds_the_ids_of_whole_texts(spark, docs, tmp_path):
         start += len(ids)
 
 
+@pytest.mark.parametrize("most_bytes", [1, 1 << 20])
+def test_known_chunks_serve_later_batches(most_bytes):
+    known, encoded = chunk_table.KnownChunks(most_bytes), []
+
+    def encode(chunks):
+        encoded.extend(chunks)
+        return [[ord(c) for c in chunk] for chunk in chunks]
+
+    for texts in (["a|bc|a", "", "bc"], [], ["d|bc", "a|"]):
+        table = chunk_table.ChunkTable(pa.array(texts, pa.large_string()), "|", encode, known)
+        ids, ends = table.ids_with_end(0)
+        assert ["".join(map(chr, ids[a:b])) for a, b in zip(ends, ends[1:])] == [t.replace("|", "") + "\0" for t in texts]
+    assert sorted(encoded) == (["", "a", "bc", "d"] if most_bytes > 1 else ["", "a", "a", "bc", "bc", "d"])
+
+
 def test_archives_keep_payloads_of_any_size(spark, tmp_path):
     # Made-up pages; the longest takes many chunks.
     html = ["<p>a</p>", "", None, "é\r\n\r\nWARC/1.1\r\n" * 900, "<p>a</p>", "b" * 10_001]
