@@ -15,6 +15,7 @@ coming late.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from flowframe.functions import messages as M
 from flowframe.functions import text as T
 from flowframe.functions.geo import haversine_km
 from flowframe.operators.scan import Running, adaptive_segment, keyed_running
-from flowframe.session import scratch_dir
+from flowframe.plans import ledger
+from flowframe.session import scratch_dir, written
 from flowframe.streaming.runner import run_available, use_rocksdb_state
 from flowframe.tables import read_table, read_table_stream
 
@@ -123,16 +125,15 @@ WHERE n = 6 AND amount IS NOT NULL AND event_time IS NOT NULL
 """
 
 
-def transaction_alerts(spark: SparkSession, tables_dir: str, threshold: int = 5000,
-                       sink_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the transactions topic from its earliest record, alert on
-    amounts >= ``threshold`` (either direction) and quarantine rejects.
+def stream_alerts(spark: SparkSession, tables_dir: str, pick: Callable[[DataFrame], DataFrame], base: str,
+                  max_files_per_trigger: int | None = None) -> str:
+    """Stream the transactions topic from its earliest record, write what
+    ``pick`` makes of the valid transactions, and quarantine rejects.
 
     Alerts and rejects are written per micro-batch by one ``foreachBatch``
     sink, keyed by batch id, so a restart after a failure rewrites the same
-    batch instead of duplicating it.  Returns the alert table.
+    batch instead of duplicating it.  Returns the folder of the alerts.
     """
-    base = sink_dir or scratch_dir(spark, "transaction-alerts")
     alerts_dir, rejects_dir = os.path.join(base, "alerts"), os.path.join(base, "rejects")
     stream = parse_transactions(distinct_records(feed(spark, tables_dir, "transactions", streaming=True,
                                                       max_files_per_trigger=max_files_per_trigger)))
@@ -140,13 +141,21 @@ def transaction_alerts(spark: SparkSession, tables_dir: str, threshold: int = 50
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (valid(batch, TRANSACTION_COLUMNS).filter(F.col("amount") >= threshold)
+            (pick(valid(batch, TRANSACTION_COLUMNS))
                 .write.mode("overwrite").parquet(os.path.join(alerts_dir, f"batch={batch_id}")))
             rejects(batch).write.mode("overwrite").parquet(os.path.join(rejects_dir, f"batch={batch_id}"))
         finally:
             batch.unpersist()
 
     run_available(stream, os.path.join(base, "checkpoint"), batch_sink=sink)
+    return alerts_dir
+
+
+def transaction_alerts(spark: SparkSession, tables_dir: str, threshold: int = 5000,
+                       sink_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts on transactions with amounts >= ``threshold`` (either direction)."""
+    alerts_dir = stream_alerts(spark, tables_dir, lambda rows: rows.filter(F.col("amount") >= threshold),
+                               sink_dir or scratch_dir(spark, "transaction-alerts"), max_files_per_trigger)
     return spark.read.schema(ALERT_DDL).parquet(alerts_dir).select(*TRANSACTION_COLUMNS)
 
 
@@ -161,6 +170,42 @@ def transaction_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TRANSACTION_ALERT_STREAM_SQL = TRANSACTION_INGEST_SQL.rstrip() + " AND amount >= 5000\n"
 
+WATCHLIST_ALERT_DDL = ("partition int, offset bigint, card string, amount bigint, direction string, "
+                       "event_time timestamp, since timestamp, pairs bigint")
+
+
+def suspicious_cards(pairs: DataFrame) -> DataFrame:
+    """``card, since, pairs``: cards with a small transaction followed by a
+    large one, the time of the first such large one, and how many there are."""
+    return (pairs.filter(F.col("txn_id") != F.col("pair_start_txn")).groupBy("card")
+                 .agg(F.min("ts").alias("since"), F.count("*").alias("pairs")))
+
+
+def watchlist_alerts(spark: SparkSession, tables_dir: str, watchlist: DataFrame, sink_dir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts on live transactions of cards on a watchlist ``card, since, pairs``,
+    later than ``since``.  Of several entries for a card the earliest counts."""
+    entries = written(watchlist.groupBy("card").agg(F.min(F.struct("since", "pairs")).alias("entry"))
+                      .select("card", "entry.since", "entry.pairs"), "watchlist")
+    alerts_dir = stream_alerts(
+        spark, tables_dir, lambda rows: rows.join(entries, "card").filter(F.col("event_time") > F.col("since")),
+        sink_dir or scratch_dir(spark, "watchlist-alerts"), max_files_per_trigger)
+    rows = spark.read.schema(WATCHLIST_ALERT_DDL).parquet(alerts_dir)
+    return rows.select("partition", "offset", "card", "amount", "direction", "event_time", "since", "pairs")
+
+
+def fraud_watchlist_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live transactions of cards that the ledger already shows to be suspicious."""
+    return watchlist_alerts(spark, tables_dir, suspicious_cards(ledger.small_then_large_pairs(spark, tables_dir)))
+
+
+FRAUD_WATCHLIST_ALERTS_SQL = f"""
+WITH watchlist AS (SELECT card, min(ts) AS since, count(*)::BIGINT AS pairs
+                   FROM ({ledger.SMALL_THEN_LARGE_PAIRS_SQL}) WHERE txn_id <> pair_start_txn GROUP BY card)
+SELECT partition, "offset", card, amount, direction, event_time, since, pairs
+FROM ({TRANSACTION_INGEST_SQL}) JOIN watchlist USING (card) WHERE event_time > since
+"""
+
 
 # ---------------------------------------------------------------- sensors
 
