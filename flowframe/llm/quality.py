@@ -1,8 +1,9 @@
 """Quality rules whose thresholds come from the corpus itself.
 
 A fixed cutoff that fits one language or source throws away good text of
-another.  Here each measure of a document is compared with the quantiles of its
-own language and source.  The quantiles come from KLL sketches, which every task
+another.  Here each measure of a document is compared with a high quantile of its
+own language and source.  Most texts have no symbol, long word or repeated line at
+all, so that quantile can be 0; a text must exceed it by more than chance.  The quantiles come from KLL sketches, which every task
 builds for its rows and which merge in any order: sources merge into languages,
 and those into the whole corpus, for groups too small to speak for themselves.
 """
@@ -16,11 +17,15 @@ from flowframe.session import written
 from flowframe.tables import read_table
 
 _SPACES = r"[\x20\x09-\x0D]+"
-#: Shares that grow as a text gets worse, and the least value that ever counts as too much.
+#: Shares that grow as a text gets worse, and the largest usual value where too few texts can tell it.
 WORSE_IF_HIGH = {"symbol_share": 0.2, "dup_line_share": 0.5, "repeat_share": 0.3, "long_word_share": 0.1}
-#: Values within this many interquartile ranges of the middle half are usual.
-FENCE = 3.0
-#: Groups with fewer documents use the thresholds of the next larger group.
+#: What each share is a part of.
+PART_OF = {"symbol_share": "word_chars", "dup_line_share": "n_lines", "repeat_share": "n_words", "long_word_share": "n_words"}
+#: This part of a group's documents has usual values.
+USUAL = 0.9
+#: Standard errors by which a text's share must exceed the usual ones: a single long word or repeated line tells nothing.
+CHANCE = 3.0
+#: Groups with fewer documents use the thresholds of the next larger group, and a smaller corpus the fixed ones.
 LEAST_GROUP = 100
 _SKETCH_SIZE = 4096
 
@@ -84,15 +89,15 @@ def thresholds(rows: DataFrame) -> DataFrame:
     corpus = merge(by_lang)
     s, l, c = by_source.alias("s"), by_lang.alias("l"), corpus.alias("c")
 
-    def fence(name: str) -> Column:
+    def usual(name: str) -> Column:
         sketch = (F.when(F.col("s.n") >= LEAST_GROUP, F.col(f"s.{name}"))
                   .when(F.col("l.n") >= LEAST_GROUP, F.col(f"l.{name}")).otherwise(F.col(f"c.{name}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(high + FENCE * (high - low), F.lit(WORSE_IF_HIGH[name])).alias(f"max_{name}")
+        return (F.when(F.col("c.n") >= LEAST_GROUP, F.kll_sketch_get_quantile_double(sketch, F.lit(USUAL)))
+                .otherwise(WORSE_IF_HIGH[name]).alias(f"max_{name}"))
 
     return written(s.join(l, F.col("s.lang").eqNullSafe(F.col("l.lang")))
                    .join(F.broadcast(c))  # one row
-                   .select("s.lang", "s.source", *map(fence, names)), "thresholds")
+                   .select("s.lang", "s.source", *map(usual, names)), "thresholds")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -100,8 +105,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """One row per document: ``doc_id``, its measures, its shares, ``base_failed`` and ``kept``.
 
     base_failed: fewer than 50 words, or more than half of them repeated.  Of the
-    others those are kept whose shares are usual for their language and source;
-    null is a language and a source like any other.  Null and empty texts have no
+    others those are kept whose shares do not exceed, by more than chance, what is
+    usual for their language and source; null is a language and a source like any other.  Null and empty texts have no
     words and fail.  Repeated rows and rows without an id are judged like others.
     Other columns are ignored; no rows give no rows.
     """
@@ -112,7 +117,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     usual = thresholds(rows.where("NOT base_failed"))
     within = F.lit(True)
     for name in WORSE_IF_HIGH:
-        within = within & (F.col(name) <= F.col(f"max_{name}"))
+        share = F.col(name)
+        error = F.coalesce(F.sqrt(F.try_divide(share * (1 - share), F.col(PART_OF[name]))), F.lit(0.0))
+        within = within & (share - CHANCE * error <= F.col(f"max_{name}"))
     same = rows["lang"].eqNullSafe(usual["lang"]) & rows["source"].eqNullSafe(usual["source"])
     return (rows.join(usual, same, "left").drop(usual["lang"], usual["source"])
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False)))

@@ -108,6 +108,17 @@ def test_quality_measures(docs):
         assert not (r.base_failed and r.kept)
 
 
+def test_quality_is_judged_by_what_is_usual_in_the_source(spark):
+    rng = random.Random(3)
+    words = lambda: ["".join(rng.choices("abcdefghij", k=7)) for _ in range(80)]
+    # Made-up sources: prose, and tables with a bar between all words.
+    rows = [(i, " ".join(words()), "prose") for i in range(150)] + [(i, " | ".join(words()), "tables") for i in range(150, 300)]
+    rows += [(300, " | ".join(words()), "prose"), (301, " ".join([*words(), "x" * 40]), "prose"), (302, " ||| ".join(words()), "tables")]
+    got = by_id(quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("lang", F.lit("a"))))
+    assert {i for i, r in got.items() if not r.kept} == {300, 302}
+    assert got[300].symbol_share < 0.2
+
+
 def test_sentencepieces_are_those_of_whole_texts(docs):
     import sentencepiece
 
