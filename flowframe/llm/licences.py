@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +20,13 @@ SAME_SPELLINGS = {
     "merchantibility": "merchantability",
     "authorisation": "authorization",
     "organisation": "organization",
+    "https://": "http://",
 }
 
-#: Licence names (SPDX identifiers) and the texts that stand for them: notices, and whole short licences.
-KNOWN_TEXTS = {
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*"
+
+#: Licence names (SPDX identifiers) and the texts that stand for them: notices, and two short licences.
+NOTICES = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -73,9 +80,34 @@ KNOWN_TEXTS = {
 }
 
 
+def _layouts(text: str) -> set[str]:
+    """The licence as it is, and without the parts that are often left out: title, list numbers, advice after the terms."""
+    out = {text}
+    title, _, rest = text.strip().partition("\n\n")
+    if re.fullmatch(r"(?i)[^\n]{0,40}licen[cs]e", title):
+        out.add(rest)
+    if len(text) < 5000:
+        out |= {re.sub(r"(?m)^\s*\d\.\s", "", x) for x in out}
+    terms = re.match(r"(?is)(.*)^\s*end of terms and conditions\s*$", text, re.M)
+    return out | ({terms[0], terms[1]} if terms else set())
+
+
+def _known_texts() -> dict[str, list[str]]:
+    """The notices, and every whole licence in ``licence_texts``, named ``<licence>.txt`` or ``<licence>.<variant>.txt``."""
+    out = {name: list(texts) for name, texts in NOTICES.items()}
+    for file in sorted(files("flowframe.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name = re.sub(r"(\.[a-z]+)?\.txt$", "", file.name)
+        out.setdefault(name, []).append(file.read_text("utf-8"))
+        out[name] += [f"SPDX-License-Identifier: {name}"]
+    return out
+
+
+KNOWN_TEXTS = _known_texts()
+
+
 def canonical(text: Column) -> Column:
-    """Lower-case words without punctuation and copyright lines, in one spelling, between single spaces."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*", "")
+    """Lower-case words without punctuation, in one spelling, between single spaces, however the lines are wrapped."""
+    out = F.lower(text)
     for spelling, same in SAME_SPELLINGS.items():
         out = F.replace(out, F.lit(spelling), F.lit(same))
     # A single space between words stays as it is; everything else between words becomes one.
@@ -86,11 +118,15 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def without_copyright_lines(text: Column) -> Column:
+    return F.regexp_replace(text, COPYRIGHT_LINE, "")
+
+
 def known_digests(spark: SparkSession, texts: dict[str, list[str]] = KNOWN_TEXTS) -> DataFrame:
-    """``(text_sha256, licence)`` of the known texts: as many rows as texts are given."""
-    rows = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text"))
-            for name, known in texts.items() for text in known]
-    return (spark.range(1).select(F.inline(F.array(*rows)))
+    """``(text_sha256, licence)`` of the known texts in their usual layouts, with and without copyright lines."""
+    rows = [(name, layout) for name, known in texts.items() for text in known for layout in sorted(_layouts(text))]
+    known = spark.createDataFrame(pa.table([pa.array(x) for x in zip(*rows)], ["licence", "text"]))
+    return (known.select("licence", F.explode(F.array("text", without_copyright_lines(F.col("text")))).alias("text"))
             .select(digest(F.col("text")).alias("text_sha256"), "licence").distinct())
 
 
@@ -100,18 +136,26 @@ def find_licences(docs: DataFrame, texts: dict[str, list[str]] = KNOWN_TEXTS, id
 
     Compared are every whole text (line_no is null) and every line that mentions
     a licence (line_no counts from 1).  Both must be the known text from start to
-    end, but for case, punctuation, copyright lines and spelling.  Null, empty and
-    wordless texts are no licence.  Repeated rows and rows without an id are found
-    like others.  Other columns are ignored; no rows give no rows.
+    end, but for case, punctuation, line breaks, copyright lines and spelling.  A
+    text is first compared as it is, since licences also have copyright lines of
+    their own.  Null, empty and wordless texts are no licence.  Repeated rows and
+    rows without an id are found like others.  Other columns are ignored; no rows
+    give no rows.
     """
+    spark = docs.sparkSession
+    known = [tuple(row) for row in known_digests(spark, texts).collect()]  # a few for each known text
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct((i + 1).alias("line_no"), line.alias("part")))
     mentions = lambda part: part.rlike("(?i)licen[cs]")
     whole = F.array(F.struct(F.lit(None).cast("int").alias("line_no"), text.alias("part")))
     parts = docs.select(F.col(id_col).alias("doc_id"), F.inline(
         F.when(mentions(text), F.concat(whole, F.filter(lines, lambda line: mentions(line["part"])))).otherwise(whole)))
-    return (parts.select("doc_id", "line_no", digest(F.col("part")).alias("text_sha256"))
-            .join(F.broadcast(known_digests(docs.sparkSession, texts)), "text_sha256")
+    parts = parts.withColumn("as_it_is", digest(F.col("part")))
+    same = F.col("as_it_is").isin([sha for sha, _ in known]) | ~F.col("part").rlike(COPYRIGHT_LINE)
+    found = F.when(same, F.col("as_it_is")).otherwise(digest(without_copyright_lines(F.col("part"))))
+    table = spark.createDataFrame(pa.table([pa.array(x) for x in zip(*known)], ["text_sha256", "licence"]))
+    return (parts.select("doc_id", "line_no", found.alias("text_sha256"))
+            .join(F.broadcast(table), "text_sha256")
             .select("doc_id", "line_no", "licence", "text_sha256"))
 
 

@@ -12,6 +12,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -195,7 +196,7 @@ def test_poisson_mixture(spark):
 
 
 def test_licences_are_found_in_any_dress(spark):
-    mit = licences.KNOWN_TEXTS["MIT"][-1]
+    mit = licences.NOTICES["MIT"][-1]
     rows = [(1, "Copyright (c) 2020 Nobody\n" + mit.upper().replace("SUBLICENSE", "sublicence")), (2, mit + " and more"),
             (3, "Some text.\n  released under the MIT licence!\nMore."), (4, None), (5, ""), (None, "SPDX-License-Identifier: ISC")]
     got = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -203,6 +204,17 @@ def test_licences_are_found_in_any_dress(spark):
     assert not {r.doc_id for r in got} & {4, 5} and (2, None) not in {(r.doc_id, r.line_no) for r in got}
 
 
+def test_whole_licences_are_found_however_wrapped(spark):
+    whole = [(name, text) for name, texts in licences.KNOWN_TEXTS.items() for text in texts if len(text) > 500]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "ISC", "LGPL-2.1", "MIT", "MPL-2.0"} <= {name for name, _ in whole}
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in re.split(r"\n\s*\n", text))
+    rows = [(name, wrap(text, width) if width else text) for name, text in whole for width in (0, 40, 66, 72, 79, 10**6)]
+    rows += [("Apache-2.0", dict(whole)["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Nobody"))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.licence) for r in licences.find_licences(docs).where("line_no IS NULL").collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_url_rules_and_model(spark):
     # Made-up labels: hosts with "bad" are blocked.
     labelled = spark.createDataFrame([(f"http://{n}{i}.net/x", n == "bad") for n in ("bad", "fine") for i in range(20)],
