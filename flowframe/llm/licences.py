@@ -23,7 +23,13 @@ SAME_SPELLINGS = {
     "https://": "http://",
 }
 
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*"
+#: A line that states whose copyright it is: with a sign or a year, or with a name in a paragraph of its own.
+_YEAR = r"[\[<{(]?(?:\d{4}|yyyy|year)"
+_START = r"^[^\p{L}\p{N}\n]*"
+COPYRIGHT_LINE = (
+    rf"(?im){_START}(?:copyright\s*(?:\(c\)|©|{_YEAR})|©|\(c\)\s*(?:copyright|{_YEAR}))[^\n]*"
+    r"(?:\s+(?:all\s+)?(?:rights\s+)?reserved\.?[ \t\r]*$)?"
+    r"|(?<![^\n]\n)(?<![^\n]\r\n)^[ \t]*copyright [^\n]*(?:\n[ \t]*all rights reserved\.?[ \t\r]*)?(?=\n[ \t\r]*\n|\z)")
 
 #: Licence names (SPDX identifiers) and the texts that stand for them: notices, and two short licences.
 NOTICES = {

@@ -209,6 +209,9 @@ def test_whole_licences_are_found_however_wrapped(spark):
     assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "ISC", "LGPL-2.1", "MIT", "MPL-2.0"} <= {name for name, _ in whole}
     wrap = lambda text, width: "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in re.split(r"\n\s*\n", text))
     rows = [(name, wrap(text, width) if width else text) for name, text in whole for width in (0, 40, 66, 72, 79, 10**6)]
+    # Made-up owners before the licence.
+    rows += [(name, f"{owner}\n\n{wrap(text, 70)}") for name, text in whole if len(text) < 3000
+             for owner in ("Copyright (c) 2020, Nobody", "Copyright Nobody, Inc. and others", "Copyright 2020 Nobody\nAll rights reserved.")]
     rows += [("Apache-2.0", dict(whole)["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Nobody"))]
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
     got = sorted((r.doc_id, r.licence) for r in licences.find_licences(docs).where("line_no IS NULL").collect())
