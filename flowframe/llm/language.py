@@ -202,7 +202,11 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
 
 
 def _calibrate(model: LanguageModel, held: pa.Table) -> None:
-    """Set the score's scale to that with the best likelihood, and the bits beyond which a text is rejected."""
+    """Set the score's scale to that with the best likelihood, and the bits beyond which a text is rejected.
+
+    A language's limit lies a quarter of the way from its own texts to those of
+    the other languages, which stand for languages that the model does not know.
+    """
     model.most_bits = np.full(len(model.languages), np.inf)
     if not held.num_rows:
         return
@@ -218,6 +222,9 @@ def _calibrate(model: LanguageModel, held: pa.Table) -> None:
         if (right == i).any():
             middle, high = np.quantile(own[right == i], [0.5, 0.99])
             model.most_bits[i] = high + 3 * (high - middle) + 1
+            if (right != i).any():
+                nearest = np.quantile(bits[right != i, i], 0.01)
+                model.most_bits[i] = min(model.most_bits[i], high + max(nearest - high, 0) / 4)
 
 
 def identify(model: LanguageModel) -> "callable":

@@ -246,6 +246,20 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_unknown_language_in_a_known_script_is_rejected(spark):
+    rng = random.Random(4)
+    # Made-up languages of different syllables; some texts have words of random letters.
+    word = lambda syllables: "".join(rng.choices(syllables, k=3))
+    text = lambda syllables, odd=0: " ".join([word(syllables) for _ in range(40 - odd)] + [word("abcdefghiklmnorstu") * 2 for _ in range(odd)])
+    known = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "er", "ein"]}
+    docs = spark.createDataFrame([(i, text(known[lang], 8 * (i % 10 < 2)), lang) for i, lang in enumerate(["aa", "bb"] * 100)],
+                                 "doc_id long, text string, lang string")
+    model = language.learn(docs)
+    unknown = pa.array([text(["ka", "to", "le", "so"]) for _ in range(20)])
+    assert model.judge(unknown)[2].all()
+    assert not model.judge(pa.array([text(s) for s in known.values()]))[2].any()
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert exact_dedup.exact_copies(none).isEmpty()
