@@ -8,6 +8,7 @@ written, so a stage starts from files and a lost executor costs no earlier work.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +28,26 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.withColumn("_language", identify(model)("text")).where("NOT _language.rejected").drop("_language")
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _one_of_each(docs: DataFrame, copies: Callable[..., DataFrame]) -> DataFrame:
+    """The rows that ``copies`` keeps, the smallest id of each group, whether ids are missing or repeated.
+
+    Every row gets a number of its own, in the order of the ids, that stands for its id.
+    """
+    order = [F.col("doc_id").asc_nulls_last(), F.col("_place")]
+    rows = written(docs.withColumn("_place", F.monotonically_increasing_id()).orderBy(*order).drop("_place")
+                   .withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    kept = copies(rows, id_col="_row").where("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _kept(docs, exact_copies(docs))
+    return _one_of_each(docs, exact_copies)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return _kept(docs, near_copies(docs))
+    return _one_of_each(docs, near_copies)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowframe.llm import (chunk_table, exact_dedup, language, licences, mixture, near_dedup, quality, sentencepieces, token_files,
                            url_filter, warc)
 from tests.conftest import spark
@@ -260,6 +261,16 @@ def test_unknown_language_in_a_known_script_is_rejected(spark):
     assert not model.judge(pa.array([text(s) for s in known.values()]))[2].any()
 
 
+def test_stages_keep_one_row_of_each_text_with_any_ids(spark):
+    words = lambda c: " ".join(f"{c}{i}" for i in range(30))
+    rows = [(None, words("a")), (None, words("a")), (None, words("b")), (1, words("c")), (1, words("c")), (1, words("d")), (0, words("d")),
+            (9, words("e")), (8, words("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+        got = sorted((r.text[0], r.doc_id) for r in stage(spark, docs, "").collect())
+        assert got == [("a", None), ("b", None), ("c", 1), ("d", 0), ("e", 8)]
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert exact_dedup.exact_copies(none).isEmpty()
