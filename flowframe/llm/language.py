@@ -27,11 +27,21 @@ _SPACE = np.uint64(32)
 
 
 @cache
-def _letters() -> np.ndarray:
-    """For each 16-bit character its key: itself if it is a letter or a mark on one, else a space."""
+def _keys() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point its key of 16 bits, and for each key whether it is a letter.
+
+    Letters and the marks on them are their own keys, and everything else is a
+    space.  The rarer ones beyond 16 bits share keys that no other character has.
+    """
     import unicodedata
 
-    return np.array([i if unicodedata.category(chr(i))[0] in "LM" else 32 for i in range(1 << 16)], np.uint64)
+    kinds = np.array([unicodedata.category(chr(i))[0] for i in range(0x110000)])
+    codes = np.arange(0x110000)
+    keys = np.where(kinds == "L", 0xE000 + codes % 4096, np.where(kinds == "M", 0xF000 + codes % 2048, 32))
+    keys[:1 << 16] = np.where(np.isin(kinds[:1 << 16], ["L", "M"]), codes[:1 << 16], 32)
+    letters = kinds[:1 << 16] == "L"
+    letters[0xE000:0xF000] = True
+    return keys.astype(np.uint16), letters
 
 
 def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,8 +52,7 @@ def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer((" " * (ORDER - 1)).join(["", *lowered]).encode("utf-32-le"), np.uint32)
     sizes = np.fromiter(map(len, lowered), np.int64, len(lowered))
     owner = np.repeat(np.arange(len(lowered)), sizes + ORDER - 1)
-    # Rarer characters share keys that no other character has.
-    keys = np.where(codes < 1 << 16, _letters()[codes & 0xFFFF], np.uint64(0xE000) + codes % np.uint64(4096))
+    keys = _keys()[0][codes].astype(np.uint64)
     lead = np.zeros(len(codes), bool)
     starts = np.cumsum(sizes + ORDER - 1) - sizes
     for k in range(1, ORDER):
@@ -114,7 +123,7 @@ class LanguageModel:
             borders = np.column_stack((ends[:-1][filled], ends[1:][filled] - (ORDER - 1))).ravel()
             inside = np.append(bits, np.zeros((1, bits.shape[1]), bits.dtype), axis=0)
             sums[filled] = np.add.reduceat(inside, borders, axis=0, dtype=np.float64)[::2]
-            is_letter = np.append(keys[ORDER - 1:] != _SPACE, False)
+            is_letter = np.append(_keys()[1][keys[ORDER - 1:]], False)
             letters[filled] = np.add.reduceat(is_letter, borders, dtype=np.int64)[::2]
         return sums / np.maximum(sizes, 1)[:, None], letters
 

@@ -240,10 +240,10 @@ def test_language_of_held_out_texts(spark):
     text = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(40))
     docs = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 60)], "doc_id long, text string, lang string")
     find = language.identify(language.learn(docs))
-    odd = [text("aa"), text("bb"), None, "", "123 ,;", "ЖЩЪЫЭ " * 30]
+    odd = [text("aa"), text("bb"), None, "", "123 ,;", "ЖЩЪЫЭ " * 30, "😀 🎉🎉", "❤\ufe0f", "\u0301"]
     got = [r.x for r in spark.createDataFrame(list(enumerate(odd)), "i int, text string").coalesce(1).select(find("text").alias("x")).collect()]
-    assert [r.lang for r in got[:5]] == ["aa", "bb", "und", "und", "und"]
-    assert [r.rejected for r in got] == [False, False, True, True, True, True]
+    assert [r.lang for r in got[:5] + got[6:]] == ["aa", "bb"] + ["und"] * 6
+    assert [r.rejected for r in got] == [False, False] + [True] * 7
     assert all(0 <= r.score <= 1 for r in got)
 
 
