@@ -1,7 +1,7 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and passages.
 
 A section ends at a blank line, a paragraph at a line break, and a passage at the
-end of a sentence or after four words.  Every character belongs to one passage.
+end of a sentence or after four words.  Every other character belongs to one passage.
 Each node has the SHA-256 digest of its parts, so two texts are equal if their
 roots are.  A fingerprint is text: the root's digest, a colon, and four
 characters of each passage's digest, with commas between paragraphs and
@@ -15,10 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECTION_ENDS = r"(?<=\n\n)(?!\n)"
-_PARAGRAPH_ENDS = r"(?<=\n)(?!\n)"
-#: Four words, or fewer up to the end of a sentence or line, with the white space around them.
-_PASSAGE = r"[ \t\r\n]*+(?:[^ \t\r\n.!?]++[ \t\r]++){0,3}[^ \t\r\n]++[ \t\r\n]*+|[ \t\r\n]++"
+#: Four words, or fewer up to the end of a sentence, with the white space around them.
+_PASSAGE = r"[ \t\r]*+(?:[^ \t\r.!?]++[ \t\r]++){0,3}[^ \t\r]++[ \t\r]*+|[ \t\r]++"
 _ROOT_CHARS = 64
 #: Hexadecimal digits of a passage's digest in the fingerprint; they take four characters in base 64.
 _PASSAGE_DIGITS = 6
@@ -29,8 +27,8 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _parts(text: Column, ends: str) -> Column:
-    return F.filter(F.split(text, ends), lambda part: part != "")
+def _sections(text: Column) -> Column:
+    return F.when(F.contains(text, F.lit("\n\n")), F.split(text, "\n\n")).otherwise(F.array(text))
 
 
 def _node(digests: Column) -> Column:
@@ -41,8 +39,8 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a whole text; null counts as empty, which has a root without passages."""
     passages = lambda paragraph: F.transform(F.regexp_extract_all(paragraph, F.lit(_PASSAGE), F.lit(0)),
                                              lambda passage: F.sha2(passage, 256))
-    tree = F.transform(_parts(F.coalesce(text, F.lit("")), _SECTION_ENDS),
-                       lambda section: F.transform(_parts(section, _PARAGRAPH_ENDS), passages))
+    tree = F.transform(_bound(F.coalesce(text, F.lit("")), _sections),
+                       lambda section: F.transform(F.split(section, "\n"), passages))
     short = lambda digests: F.base64(F.unhex(F.array_join(F.transform(digests, lambda d: F.left(d, F.lit(_PASSAGE_DIGITS))), "")))
     branches = lambda sections: F.array_join(F.transform(sections, lambda s: F.array_join(F.transform(s, short), ",")), ";")
     root = lambda sections: _node(F.transform(sections, lambda s: _node(F.transform(s, _node))))
