@@ -105,7 +105,7 @@ class AlignedChunks:
 
     Beyond ``most_bytes`` it begins anew, so its size doesn't depend on the texts."""
 
-    def __init__(self, tokenizers: Tokenizers, most_bytes: int = 128 << 20):
+    def __init__(self, tokenizers: Tokenizers, most_bytes: int = 48 << 20):
         self.tokenizers, self.most_bytes = tokenizers, most_bytes
         self._clear()
 
@@ -238,7 +238,7 @@ def aligned(docs: DataFrame, tokenizer_file: str, model_file: str, text_col: str
     def align(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         chunks = _chunks(rules, model)
         for column in columns:
-            parts = [chunks.align(texts) for texts in whole_texts(column)]
+            parts = [chunks.align(texts) for texts in whole_texts(column, most_bytes=2 << 20)]
             yield pa.concat_arrays(parts) if parts else chunks.align(pa.array([], pa.large_string()))
 
     found = F.arrow_udf(align, f"struct<{_ALIGNED.replace(' ', ': ').replace(',: ', ', ')}>").asNondeterministic()
