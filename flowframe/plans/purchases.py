@@ -314,30 +314,3 @@ def purchase_ttl_running_total(spark: SparkSession, tables_dir: str, ttl_ms: int
 
 
 PURCHASE_TTL_RUNNING_TOTAL_SQL = PURCHASE_RUNNING_TOTAL_SQL
-
-
-def event_timers_stream(purchases_stream: DataFrame, watermark: str, delay_s: int = 2) -> DataFrame:
-    """Stream form of the per-purchase timers: an event-time stateful
-    processor per shop; a timer fires once the watermark passes it and emits
-    the shop's total of all purchases that have arrived by then.  Purchases
-    later than ``watermark`` are dropped, so the caller states it."""
-    from flowframe.streaming.stateful import EventTimer
-    return (purchases_stream.select("name", "ts", "price").withWatermark("ts", watermark)
-            .groupBy("name")
-            .transformWithStateInPandas(EventTimer("name", "ts", "price", delay_s * 1000),
-                                        "name string, fire_time timestamp, total double",
-                                        "Append", "EventTime"))
-
-
-def recent_max_stream(purchases_stream: DataFrame, watermark: str) -> DataFrame:
-    """Stream form of the recent maximum: each purchase is released once the
-    watermark passes its time, in event-time order per shop, with the largest
-    price among it and the shop's two preceding purchases.  Purchases later
-    than ``watermark`` are dropped, so the caller states it."""
-    from flowframe.streaming.stateful import RecentMaxInOrder
-    return (purchases_stream.select("purchase_id", "name", "ts", "price").withWatermark("ts", watermark)
-            .groupBy("name")
-            .transformWithStateInPandas(RecentMaxInOrder("name", "ts", "purchase_id", "price", 3),
-                                        "purchase_id bigint, name string, ts timestamp, max_value double",
-                                        "Append", "EventTime")
-            .select("purchase_id", "name", "ts", F.col("max_value").cast("float").alias("max_price")))

@@ -64,89 +64,3 @@ class RunningTotal(OrderedProcessor):
 
     def close(self) -> None:
         pass
-
-
-class EventTimer(OrderedProcessor):
-    """Per key, every row adds its value to a running total and sets an
-    event-time timer ``delay_ms`` after its time; when the watermark passes a
-    timer, the key's total as it stands then (everything that has arrived) is
-    emitted as ``key, fire_time, total``.  Equal fire times share one timer.
-    """
-
-    def __init__(self, key_col: str, time_col: str, value_col: str, delay_ms: int = 2000):
-        self.key_col, self.order_col, self.value_col, self.delay_ms = key_col, time_col, value_col, delay_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        schema = StructType([StructField("total", DoubleType())])
-        self.total = handle.getValueState("total", schema)
-
-    def process(self, key, pdf: pd.DataFrame, timerValues) -> Iterator[pd.DataFrame]:
-        prev = self.total.get()[0] if self.total.exists() else None
-        v = pdf[self.value_col].astype("float64")
-        if v.notna().any():
-            prev = (prev or 0.0) + float(v.sum())
-        self.total.update((prev,))
-        times = pd.to_datetime(pdf[self.order_col], utc=True)
-        for ms in sorted(set((times.astype("int64") // 1_000_000).tolist())):
-            self.handle.registerTimer(int(ms) + self.delay_ms)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        total = self.total.get()[0] if self.total.exists() else None
-        fire = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms", tz="UTC")
-        yield pd.DataFrame({self.key_col: [key[0]], "fire_time": [fire], "total": [total]})
-
-
-class RecentMaxInOrder(StatefulProcessor):
-    """Maximum of a value over each row and the ``n - 1`` rows before it in
-    event-time order, on an out-of-order stream.
-
-    Rows wait in list state until the watermark passes their time (a timer
-    per row time); released rows are taken in ``(time, id)`` order and the
-    last ``n - 1`` values released are kept for the next ones.  Rows behind
-    the watermark on arrival are dropped by the stream's watermark.
-    """
-
-    def __init__(self, key_col: str, time_col: str, id_col: str, value_col: str, n: int = 3):
-        self.key_col, self.time_col, self.id_col, self.value_col, self.n = key_col, time_col, id_col, value_col, n
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        row = StructType([StructField("t", LongType()), StructField("id", LongType()),
-                          StructField("v", DoubleType())])
-        self.pending = handle.getListState("pending", row)
-        self.recent = handle.getListState("recent", StructType([StructField("v", DoubleType())]))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        micros = pd.to_datetime(pdf[self.time_col], utc=True).astype("int64") // 1000
-        vals = pdf[self.value_col].astype("float64")
-        new = [(int(t), int(i), None if pd.isna(v) else float(v))
-               for t, i, v in zip(micros, pdf[self.id_col], vals)]
-        self.pending.appendList(new)
-        for ms in sorted({t // 1000 for t, _, _ in new}):
-            self.handle.registerTimer(int(ms))
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        limit = (expiredTimerInfo.getExpiryTimeInMs() + 1) * 1000
-        waiting = sorted(self.pending.get() if self.pending.exists() else [])
-        ready = [r for r in waiting if r[0] < limit]
-        if not ready:
-            return iter([])
-        keep = [r for r in waiting if r[0] >= limit]
-        self.pending.clear()
-        if keep:
-            self.pending.put(keep)
-        recent = [r[0] for r in (self.recent.get() if self.recent.exists() else [])]
-        out = []
-        for t, i, v in ready:
-            window = [x for x in recent[-(self.n - 1):] + [v] if x is not None]
-            out.append((i, t, max(window) if window else None))
-            recent = (recent + [v])[-(self.n - 1):]
-        self.recent.clear()
-        self.recent.put([(x,) for x in recent])
-        return iter([pd.DataFrame({self.id_col: [o[0] for o in out], self.key_col: [key[0]] * len(out),
-                                   self.time_col: pd.to_datetime([o[1] for o in out], unit="us", utc=True),
-                                   "max_value": [o[2] for o in out]})])

@@ -99,39 +99,3 @@ def test_count_window_drops_unfilled(spark):
     t = tick_tables(spark, [10, 20, 30, 40, 50], keys=["A", "B", "A", "B", "A"], values=[5, 4, 1, 4, 2])
     got = sorted((r.key, r.window_no, r.v_sum) for r in ticks.tick_count_window(spark, t).collect())
     assert got == [("A", 0, 6), ("B", 0, 8)]
-
-
-def test_event_timers_as_a_stream(spark, tmp_path):
-    from flowframe.streaming.runner import run_available, use_rocksdb_state
-    use_rocksdb_state(spark)
-    rows = [(i + 1, dt.datetime.fromtimestamp(s, UTC), n, float(p)) for i, (s, n, p) in enumerate(ARRIVALS)]
-    # A made-up row far in the future from another shop moves the watermark
-    # past every timer, as the end of a bounded replay.
-    rows.append((99, dt.datetime.fromtimestamp(10_000, UTC), "~end", None))
-    src = str(tmp_path / "src")
-    spark.createDataFrame(rows, "purchase_id long, ts timestamp, name string, price float").write.parquet(src)
-    stream = spark.readStream.schema("purchase_id long, ts timestamp, name string, price float").parquet(src)
-    out = str(tmp_path / "out")
-    run_available(purchases.event_timers_stream(stream, "0 seconds"), str(tmp_path / "cp"), path=out)
-    got = spark.read.parquet(out).filter("name <> '~end'").collect()
-    fired = {(r["name"], int(r.fire_time.replace(tzinfo=UTC).timestamp())): round(r.total, 1) for r in got}
-    assert fired == {("A", 4): 12.5, ("A", 6): 12.5, ("A", 8): 12.5, ("A", 13): 12.5,
-                     ("B", 8): 13.5, ("B", 9): 13.5, ("B", 15): 13.5}
-
-
-def test_recent_max_as_a_stream_in_two_batches(spark, tmp_path):
-    from flowframe.streaming.runner import run_available, use_rocksdb_state
-    use_rocksdb_state(spark)
-    schema = "purchase_id long, ts timestamp, name string, price float"
-    rows = [(i + 1, dt.datetime.fromtimestamp(s, UTC), n, float(p)) for i, (s, n, p) in enumerate(ARRIVALS)]
-    src = tmp_path / "src"
-    spark.createDataFrame(rows[:4], schema).coalesce(1).write.parquet(str(src / "a"))
-    # A made-up far-future row from another shop closes the bounded replay.
-    end = [(99, dt.datetime.fromtimestamp(10_000, UTC), "~end", None)]
-    spark.createDataFrame(rows[4:] + end, schema).coalesce(1).write.parquet(str(src / "b"))
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(str(src)))
-    out = str(tmp_path / "out")
-    run_available(purchases.recent_max_stream(stream, "30 minutes"), str(tmp_path / "cp"), path=out)
-    got = spark.read.parquet(out).filter("name <> '~end'").orderBy("name", "ts").collect()
-    assert [round(r.max_price, 1) for r in got] == [5.0, 5.0, 5.0, 4.0, 7.5, 7.5, 7.5]
