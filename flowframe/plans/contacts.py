@@ -12,6 +12,7 @@ Fields are read with JSON kinds respected: ``name`` only when a string,
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -29,6 +30,8 @@ from flowframe.session import scratch_dir, written
 from flowframe.sources import index
 from flowframe.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Contact ids are cut into blocks of this size for ordered per-country scans.
 ID_BLOCK = 65_536
 
@@ -284,7 +287,7 @@ def contact_index_actions(spark: SparkSession, tables_dir: str, mode: str = "dyn
     files for a loader.  Returns the actions."""
     acts = index_actions(_contacts(spark, tables_dir), mode, index_name)
     if url:
-        index.send_bulk(acts, lambda: index.HttpBulkSender(url))
+        set_aside(index.load(acts, lambda: index.HttpBulkSender(url)))
     else:
         meta = F.to_json(F.struct(F.struct(F.col("index_name").alias("_index"),
                                            F.col("doc_id").alias("_id")).alias("index")))
@@ -293,6 +296,24 @@ def contact_index_actions(spark: SparkSession, tables_dir: str, mode: str = "dyn
     return acts
 
 
+def set_aside(loaded: DataFrame) -> DataFrame:
+    """Write the documents that an index refused or was too busy for, unchanged, to a table of their own; returns it."""
+    return written(loaded.where("status <> 'indexed'"), "not-indexed")
+
+
+def contact_index_load(spark: SparkSession, tables_dir: str, sender_factory: Callable[[], index.Sender] | None = None,
+                       batch_size: int = 1000, retries: int = 3) -> DataFrame:
+    """Load all contact documents into a search index, and say what became of each.
+
+    ``sender_factory`` makes the sender on each executor (see ``sources.index.load``);
+    by default a stand-in checks the documents.  What isn't indexed is set aside.
+    """
+    acts = index_actions(_contacts(spark, tables_dir), "static")
+    loaded = index.load(acts, sender_factory or (lambda: index.check_documents), batch_size, retries)
+    log.warning("contact_index_load: %d documents not indexed", set_aside(loaded).count())
+    return loaded.select("doc_id", "status", "reason")
+
+
 CONTACT_INDEX_ACTIONS_SQL = _FIELDS_SQL + """
 SELECT CASE WHEN country IS NULL OR lower(trim(country)) = '' THEN 'unknown' ELSE lower(trim(country)) END
          AS index_name, id::VARCHAR AS doc_id, data AS document FROM p

@@ -26,6 +26,9 @@ from flowframe.functions.geo import haversine_km
 from flowframe.operators.scan import Running, adaptive_segment, keyed_running
 from flowframe.plans import ledger
 from flowframe.session import scratch_dir, written
+from flowframe.sources.topic import RECORD_DDL
+from flowframe.streaming.batches import run_steps
+from flowframe.streaming.offsets import RANGES, unseen, with_offsets
 from flowframe.streaming.runner import run_available, use_rocksdb_state
 from flowframe.tables import read_table, read_table_stream
 
@@ -432,15 +435,22 @@ def message_text_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- replays and relay
 
+def first_sights(records: DataFrame, sink_dir: str) -> DataFrame:
+    """Every record of a stream once, however late it comes again.
+
+    What has been seen is kept as ranges of offsets, so the state grows with the gaps
+    in the offsets and not with the records."""
+    def step(rows: DataFrame, state: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+        new = written(unseen(rows, state["seen"]), "unseen")
+        return new, {"seen": with_offsets(state["seen"], new)}
+
+    return run_steps(records, step, sink_dir, RECORD_DDL, {"seen": RANGES})
+
+
 def replay_dedup(spark: SparkSession, tables_dir: str, sink_dir: str | None = None) -> DataFrame:
     """Stream the whole feed and keep the first sight of every record in a
     Parquet sink; rerunning with the same folder resumes from the checkpoint."""
-    base = sink_dir or scratch_dir(spark, "feed-dedup")
-    stream = distinct_records(feed(spark, tables_dir, streaming=True))
-    out = os.path.join(base, "records")
-    run_available(stream, os.path.join(base, "checkpoint"), path=out)
-    return spark.read.schema("topic string, partition int, offset bigint, ts timestamp, key binary, "
-                             "value binary").parquet(out)
+    return first_sights(feed(spark, tables_dir, streaming=True), sink_dir or scratch_dir(spark, "feed-dedup"))
 
 
 def feed_replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -479,14 +489,10 @@ def consume_records(spark: SparkSession, records_folder: str, sink_dir: str,
     keeping each record once.  The query's checkpoint lives beside the sink,
     so calling this again after a stop resumes from the committed offsets:
     files already consumed are not read again and new ones are picked up."""
-    from flowframe.sources.topic import RECORD_DDL
     reader = spark.readStream.schema(RECORD_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = distinct_records(reader.parquet(records_folder))
-    out = os.path.join(sink_dir, "records")
-    run_available(stream, os.path.join(sink_dir, "checkpoint"), path=out)
-    return spark.read.schema(RECORD_DDL).parquet(out)
+    return first_sights(reader.parquet(records_folder), sink_dir)
 
 
 # ---------------------------------------------------------------- feed health and joint monitoring

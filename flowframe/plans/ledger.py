@@ -60,15 +60,15 @@ def with_previous(txns: DataFrame, cols=("ts", "txn_id", "amount"), segment: F.C
     return keyed_lag(txns, ["card"], ["ts", "txn_id"], list(cols), seg)
 
 
-def gap_seconds() -> F.Column:
-    return (F.unix_seconds(F.col("ts")) - F.unix_seconds(F.col("prev_ts"))).cast("bigint")
+def gap_micros() -> F.Column:
+    return F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev_ts"))
 
 
 def card_time_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds since the same card's previous transaction (null for its first)."""
     ledger = _ledger(spark, tables_dir)
     txns = unique_transactions(ledger).select("txn_id", "card", "ts")
-    return with_previous(txns, ["ts"], card_segment(ledger)).select("txn_id", "card", "ts", gap_seconds().alias("gap_seconds"))
+    return with_previous(txns, ["ts"], card_segment(ledger)).select("txn_id", "card", "ts", F.floor(gap_micros() / 1_000_000).alias("gap_seconds"))
 
 
 CARD_TIME_GAPS_SQL = """
@@ -133,7 +133,7 @@ def rapid(ledger: DataFrame, max_gap_s: int = 600, min_rapid: int = 2,
     close pair is the one kept)."""
     txns = unique_transactions(ledger)
     seg = segment if segment is not None else card_segment(ledger)
-    close = with_previous(txns, ["ts"], seg).filter(gap_seconds() <= max_gap_s).drop("prev_ts")
+    close = with_previous(txns, ["ts"], seg).filter(gap_micros() <= max_gap_s * 1_000_000).drop("prev_ts")
     cards = close.groupBy("card").agg(F.count("*").alias("n")).filter(F.col("n") >= min_rapid)
     return close.join(cards.select("card"), "card", "left_semi").select(*LEDGER_COLUMNS)
 

@@ -3,10 +3,16 @@ documents (quoted, null, missing or fractional phones; malformed JSON)."""
 
 from __future__ import annotations
 
+import collections
 import json
+import os
+import uuid
+
+import pytest
 
 from flowframe.operators.changelog import replay
 from flowframe.plans import contacts
+from flowframe.sources import index
 from tests.helpers import tables
 
 
@@ -73,26 +79,44 @@ def test_routes_may_overlap(spark):
     assert got == [("first", 1), ("first", 2), ("first", 3), ("second", 2), ("second", 3)]
 
 
-def test_index_actions_and_bulk_sending(spark, tmp_path):
-    from flowframe.sources import index
+def test_index_actions(spark):
     t = contact_tables(spark, FOUR + [(5, "{bad")])
-    acts = contacts.contact_index_actions(spark, t)
-    got = {r.doc_id: r.index_name for r in acts.collect()}
+    got = {r.doc_id: r.index_name for r in contacts.contact_index_actions(spark, t).collect()}
     assert got == {"1": "k", "2": "l", "3": "l", "4": "m", "5": "unknown"}
-    out = str(tmp_path)
-
-    class FlakySender:
-        """Fails every first attempt, then appends the body to a local file."""
-        calls = 0
-
-        def __call__(self, body):
-            FlakySender.calls += 1
-            if FlakySender.calls % 2 == 1:
-                raise OSError("made-up transient failure")
-            with open(f"{out}/bulk-{FlakySender.calls}.ndjson", "w") as fh:
-                fh.write(body)
-
-    index.send_bulk(acts.coalesce(1), FlakySender, max_actions=2, backoff_s=0.0)
-    import glob
-    bodies = "".join(open(p).read() for p in glob.glob(f"{out}/bulk-*.ndjson"))
-    assert bodies.count('"_index"') == 5
+
+
+@pytest.mark.parametrize("batch_size", [1, 7, 1000])
+def test_index_load_sends_again_only_what_was_busy(spark, tmp_path, batch_size):
+    # Made-up documents; the made-up index is busy for some and refuses one of a thousand.
+    docs = [(i, '{"n": %d}' % i) for i in range(60)]
+    t = contact_tables(spark, docs)
+    sent = str(tmp_path)
+
+    def sender():
+        tries = collections.Counter()
+
+        def send(actions):
+            with open(f"{sent}/{os.getpid()}-{uuid.uuid4().hex}", "w") as f:
+                f.write("\n".join(a["doc_id"] for a in actions))
+            tries.update(a["doc_id"] for a in actions)
+            answer = {"7": ("refused", "no"), "8": ("busy", None), "9": ("busy" if tries["9"] < 3 else "done", None)}
+            return [answer.get(a["doc_id"], ("done", None)) for a in actions]
+
+        return send
+
+    acts = contacts.index_actions(contacts._contacts(spark, t), "static")
+    got = {r.doc_id: (r.status, r.reason) for r in index.load(acts, sender, batch_size, retries=3, backoff_s=0).collect()}
+    assert got == {str(i): {7: ("refused", "no"), 8: ("failed", None)}.get(i, ("indexed", None)) for i in range(60)}
+    times = collections.Counter(x for name in os.listdir(sent) for x in open(f"{sent}/{name}").read().split())
+    assert times == {str(i): {8: 4, 9: 3}.get(i, 1) for i in range(60)}
+
+
+def test_malformed_documents_are_refused_one_by_one(spark):
+    docs = [(1, '{"a": 1}'), (2, "{bad"), (3, None), (4, "[1]"), (5, '{"a": NaN}'), (6, "{} {}"), (7, " {} ")]
+    got = {r.doc_id: r.status for r in contacts.contact_index_load(spark, contact_tables(spark, docs)).collect()}
+    assert {i for i, status in got.items() if status == "indexed"} == {"1", "7"} and len(got) == 7
+
+
+def test_bulk_replies_are_read_item_by_item():
+    reply = {"errors": True, "items": [{"index": {"status": 201}}, {"index": {"status": 429}}, {"index": {"status": 400, "error": {"reason": "bad"}}}]}
+    assert index.item_replies(reply) == [("done", None), ("busy", None), ("refused", "bad")]

@@ -8,8 +8,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from flowframe.plans import live_purchases
+from flowframe.plans import feeds, live_cards, live_purchases, live_sensors
+from flowframe.sources.topic import RECORD_DDL
+from flowframe.streaming.batches import BatchLog, run_steps
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
@@ -93,3 +96,113 @@ def test_recent_maximum_as_if_read_one_by_one(spark, tmp_path, batches):
     expected, late = recent_max_one_by_one(rows)
     assert late > 3 and sum(r.late for r in got) == late
     assert {r.purchase_id: (r.name, utc(r.ts), r.max_price) for r in got if not r.late} == expected
+
+
+def made_up_feed():
+    """Sensor messages in the order of their times, with late readings, replays, a gap in the offsets and an empty line."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(90):
+        ts = T0 + dt.timedelta(minutes=25 * i)
+        reading = ts - dt.timedelta(minutes=rng.choice([0, 1, 30, 110, 130]))
+        topic = rng.choice(["settlement", "snow_load"])
+        value = round(rng.uniform(-1, 1), 3) if topic == "settlement" else rng.randint(0, 900)
+        rows.append((topic, i % 2, i + (i > 40) * 5, ts, None, f"{reading:%Y-%m-%d %H:%M:%S.%f},{value}".encode() if i % 30 else b""))
+        if rng.random() < 0.2:
+            rows.append(rng.choice(rows[-20:]))
+    return rows
+
+
+def alerts_one_by_one(rows):
+    readings = {}
+    for topic, partition, offset, ts, _, value in rows:
+        if value:
+            time, number = value.decode().split(",")
+            time = dt.datetime.strptime(time, "%Y-%m-%d %H:%M:%S.%f").replace(tzinfo=UTC)
+            if ts <= time + dt.timedelta(hours=2):
+                readings[topic, partition, offset] = (time, float(number))
+    loads = [r for k, r in readings.items() if k[0] == "snow_load"]
+    return {k[1:]: (t, v, *max((r for r in loads if t - dt.timedelta(hours=1) <= r[0] <= t), default=(None, None)))
+            for k, (t, v) in readings.items() if k[0] == "settlement" and abs(v) >= 0.5}
+
+
+@pytest.mark.parametrize("batches", [1, 5])
+def test_alerts_meet_loads_of_other_batches(spark, tmp_path, batches):
+    rows = made_up_feed()
+    stream = cut(spark, str(tmp_path / "in"), rows, RECORD_DDL, batches)
+    got = live_sensors.alerts_with_load(stream, str(tmp_path / "run")).collect()
+    aware = lambda t: t and utc(t)
+    expected = alerts_one_by_one(rows)
+    assert any(x[2] is None for x in expected.values()) and any(x[2] for x in expected.values())
+    assert len(got) == len(expected)
+    assert {(r.partition, r.offset): (utc(r.reading_time), r.settlement, aware(r.load_time), r.snow_load) for r in got} == expected
+    state = BatchLog(spark, str(tmp_path / "run")).entries()[batches - 1]["state"]
+    assert spark.read.parquet(state["loads"]).count() < 30  # old readings are forgotten
+
+
+def test_state_of_seen_records_grows_with_gaps_only(spark, tmp_path):
+    # Made-up records: 0 to 199 of one partition without 50 to 59, in four batches that repeat earlier ones.
+    offsets = [o for o in range(200) if not 50 <= o < 60]
+    random.Random(1).shuffle(offsets)
+    rows = [("t", 0, o, T0, None, str(o).encode()) for k in range(0, len(offsets), 50) for o in offsets[k:k + 50] + offsets[:k:7]]
+    stream = cut(spark, str(tmp_path / "in"), rows, RECORD_DDL, 4)
+    got = feeds.first_sights(stream, str(tmp_path / "run"))
+    assert sorted(r.offset for r in got.collect()) == sorted(offsets)
+    last = BatchLog(spark, str(tmp_path / "run")).entries()[3]
+    assert sorted((r.first, r.last) for r in spark.read.parquet(last["state"]["seen"]).collect()) == [(0, 49), (60, 199)]
+
+
+def test_a_batch_that_was_cut_off_runs_again_from_the_state_before(spark, tmp_path):
+    rows = [("t", 0, o, T0, None, b"x") for o in range(40)]
+    stream = cut(spark, str(tmp_path / "in"), rows, RECORD_DDL, 4)
+    calls = []
+
+    def step(batch, state):
+        calls.append(1)
+        total = state["total"].unionByName(batch.select(F.lit(1).cast("long").alias("n"))).agg(F.sum("n").alias("n"))
+        if len(calls) == 3:
+            raise RuntimeError("made-up loss of the job")
+        return total, {"total": total}
+
+    run = lambda: run_steps(stream, step, str(tmp_path / "run"), "n long", {"total": "n long"})
+    with pytest.raises(Exception, match="made-up loss"):
+        run()
+    assert sorted(r.n for r in run().collect()) == [10, 20, 30, 40]
+    assert len(calls) == 5
+
+
+def bursts_one_by_one(rows):
+    cards = collections.defaultdict(list)
+    for _, card, amount, direction, ts in set(rows):
+        cards[card].append((ts, amount, direction))
+    out = set()
+    for card, seen in cards.items():
+        runs = []
+        for row in sorted(seen, key=lambda r: r[0]):
+            if runs and row[0] - runs[-1][-1][0] <= dt.timedelta(seconds=600):
+                runs[-1].append(row)
+            else:
+                runs.append([row])
+        for run in runs:
+            money = lambda way: sum(a or 0 for _, a, d in run if d.strip().lower() == way)
+            largest = max((a for _, a, _ in run if a is not None), default=None)
+            if len(run) > 1:
+                out.add((card, run[0][0], run[-1][0], len(run), money("in"), money("out"), largest,
+                         (largest or 0) < 5000 and max(money("in"), money("out")) >= 5000))
+    return out
+
+
+@pytest.mark.parametrize("batches", [1, 5])
+def test_late_transactions_correct_bursts(spark, tmp_path, batches):
+    rng = random.Random(6)
+    # Made-up transactions, some of them days late or sent again; gaps of 600 s and of 600.4 s.
+    times = [T0 + dt.timedelta(seconds=s) for s in (0, 600, 1200.4, 5000, 6100, 5550)]
+    rows = [(i, "exact", 2000, " OUT", t) for i, t in enumerate(times)]
+    rows += [(i, rng.choice("xy"), rng.choice([None, 10, 3000, 6000]), rng.choice(["in", "Out ", "?"]), T0 + dt.timedelta(seconds=rng.randrange(0, 40_000)))
+             for i in range(10, 100)]
+    rng.shuffle(rows)
+    rows += rows[:9]
+    stream = cut(spark, str(tmp_path / "in"), rows, live_cards.TRANSACTION, batches)
+    got = live_cards.burst_cases(stream, str(tmp_path / "run")).collect()
+    assert len(got) == len({tuple(r) for r in got})
+    assert {(r[0], utc(r[1]), utc(r[2]), *r[3:]) for r in got} == bursts_one_by_one(rows)
