@@ -32,6 +32,10 @@ def unused_character(texts: pa.Array) -> str:
     return next(c for c in map(chr, range(0x10FFFD, 0, -1)) if not pc.any(pc.match_substring(texts, c)).as_py())
 
 
+#: Gives the ids of each chunk, as lists or as an array of their numbers and one of all ids in a row.
+Encode = Callable[[list[str]], list[list[int]] | tuple[np.ndarray, np.ndarray]]
+
+
 class KnownChunks:
     """Distinct chunks and their ids, which can serve one batch of texts after another.
 
@@ -44,7 +48,7 @@ class KnownChunks:
     def _clear(self) -> None:
         self.chunks, self.ends, self.ids = pa.array([], pa.large_string()), np.zeros(1, np.int64), np.zeros(0, np.int32)
 
-    def places(self, chunks: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> np.ndarray:
+    def places(self, chunks: pa.Array, encode: Encode) -> np.ndarray:
         """Where the given distinct chunks are, once those that are new have been encoded."""
         if self.chunks.nbytes + self.ends.nbytes + self.ids.nbytes > self.most_bytes:
             self._clear()
@@ -54,8 +58,11 @@ class KnownChunks:
         sizes, ids = [np.zeros(0, np.int64)], [self.ids]
         for first in range(0, len(new), 5_000):  # a tokenizer's results take far more room than the ids
             found = encode(new.slice(first, 5_000).to_pylist())
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(sizes[-1].sum())))
+            if not isinstance(found, tuple):
+                n = np.fromiter(map(len, found), np.int64, len(found))
+                found = n, np.fromiter(chain.from_iterable(found), np.int32, int(n.sum()))
+            sizes.append(found[0])
+            ids.append(found[1])
         self.chunks, self.ids = pa.concat_arrays([self.chunks, new]), np.concatenate(ids)
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))))
         return places
@@ -66,7 +73,7 @@ class ChunkTable:
 
     An empty text has no chunk.  Chunks in ``known`` are not encoded again."""
 
-    def __init__(self, marked: pa.Array, mark: str, encode: Callable[[list[str]], list[list[int]]],
+    def __init__(self, marked: pa.Array, mark: str, encode: Encode,
                  known: KnownChunks | None = None):
         lists = pc.split_pattern(marked, pattern=mark)
         self.counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)

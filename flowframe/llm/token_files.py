@@ -14,6 +14,7 @@ A token set is a folder with two tables:
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -51,15 +52,45 @@ def marked_chunks(texts: pa.Array, start: str) -> pa.Array:
     return pc.replace_substring_regex(texts, f"([^{_SPACE}])([ \\n])([^{_SPACE}])", f"\\1{start}\\2\\3")
 
 
+#: A chunk that is one word: only its first token begins with the space or line break.
+_WORD = re.compile(r"[ \n]\S+")
+
+
+class WordEncoder:
+    """Encodes distinct chunks: words one after another as one text, which takes less time, all others alone."""
+
+    def __init__(self, rules: str):
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_str(rules)
+        ids = self.library.get_vocab()
+        self.begins = np.zeros(max(ids.values()) + 1, bool)
+        self.begins[[i for token, i in ids.items() if token[0] in "ĠĊ"]] = True
+
+    def __call__(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        is_word = np.array([_WORD.fullmatch(chunk) is not None for chunk in chunks])
+        joined = "".join([chunk for chunk, word in zip(chunks, is_word) if word])
+        together, *others = self.library.encode_batch_fast(
+            [joined, *(chunk for chunk, word in zip(chunks, is_word) if not word)], add_special_tokens=False)
+        ids = np.array(together.ids, np.int32)
+        begins = np.flatnonzero(self.begins[ids])
+        sizes = np.zeros(len(chunks), np.int64)
+        sizes[is_word] = np.diff(np.append(begins, len(ids)))
+        if others:
+            places = np.flatnonzero(~is_word)
+            sizes[places] = [len(x.ids) for x in others]
+            own = np.repeat(~is_word, sizes)
+            all_ids = np.empty(len(own), np.int32)
+            all_ids[~own], all_ids[own] = ids, np.concatenate([np.array(x.ids, np.int32) for x in others])
+            ids = all_ids
+        return sizes, ids
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(rules: str):
+def _tokenizer(rules: str) -> tuple[WordEncoder, KnownChunks]:
     """One tokenizer, and the chunks that it has encoded, for all tasks of a worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    library = Tokenizer.from_str(rules)
-    library.encode_special_tokens = True
-    return library, KnownChunks()
+    return WordEncoder(rules), KnownChunks()
 
 
 def write_token_set(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
@@ -74,14 +105,13 @@ def write_token_set(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         rules = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, known = _tokenizer(rules)
+        encoder, known = _tokenizer(rules)
         shard, begin = TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
             for texts in whole_texts(batch.column(1)):
                 start = unused_character(texts)
-                table = ChunkTable(marked_chunks(texts, start), start, lambda chunks: [
-                    x.ids for x in library.encode_batch_fast(chunks, add_special_tokens=False)], known)
+                table = ChunkTable(marked_chunks(texts, start), start, encoder, known)
                 ids, ends = table.ids_with_end(end_id)
                 yield pa.record_batch(
                     [batch.column(0).slice(done, len(texts)), pa.array(np.full(len(texts), shard, np.int32)),

@@ -42,7 +42,7 @@ def made_up_texts() -> list[str | None]:
             texts.append(" ".join(near).upper() if changed == 2 else " ".join(near))
     same = " ".join(base[5])
     return texts + [same] * 20 + ["a b a b a b a b c", "x", "x", "", None, " \t\n", "one two", "\n a \n\n a \n", "▁a  b ", "a　 b",
-                                  " don't  we'll\x00\x1c b\x85 \n", "😀 é 1234", "long" * 5000, "$$$ ### a|b\nq\nq"]
+                                  " don't  we'll\x00\x1c b\x85 \n", "😀 é 1234", "a <|endoftext|> b<|endoftext|>", "long" * 5000, "$$$ ### a|b\nq\nq"]
 
 
 @pytest.fixture(scope="module")
