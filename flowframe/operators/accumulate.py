@@ -28,6 +28,12 @@ class Accumulator:
         """Keys plus state columns, one row per key present in ``rows``."""
         raise NotImplementedError
 
+    def retract(self, states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        """The states that, merged with others, take back the rows they came from.
+
+        Only for states that add up; for others see ``operators.retract.contents``."""
+        raise NotImplementedError(f"{type(self).__name__} can't take rows back")
+
     def merge(self, states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
         """Keys plus merged state columns, one row per key."""
         raise NotImplementedError
@@ -37,6 +43,10 @@ class Accumulator:
         raise NotImplementedError
 
 
+def _negative(states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    return states.assign(**{c: -states[c] for c in states.columns if c not in keys})
+
+
 def _group(df: pd.DataFrame, keys: list[str]):
     return df.groupby(keys, dropna=False, sort=False)
 
@@ -55,6 +65,9 @@ class CountSum(Accumulator):
         g = _group(frame, keys)
         return g.agg(n=("__v", "size"), s=("__v", "sum"), has=("__has", "sum")).reset_index()
 
+    def retract(self, states, keys):
+        return _negative(states, keys)
+
     def merge(self, states, keys):
         return _group(states, keys)[["n", "s", "has"]].sum().reset_index()
 
@@ -78,6 +91,9 @@ class Mean(Accumulator):
         frame = frame[frame["__v"].notna()]
         return _group(frame, keys).agg(s=("__v", "sum"), n=("__v", "size")).reset_index()
 
+    def retract(self, states, keys):
+        return _negative(states, keys)
+
     def merge(self, states, keys):
         return _group(states, keys)[["s", "n"]].sum().reset_index()
 
@@ -106,8 +122,11 @@ def _batch(frame: pd.DataFrame, columns: list[str], like: pa.Schema) -> pa.Recor
                             for c in columns], columns)
 
 
-def aggregate(df: DataFrame, keys: Sequence[str], acc: Accumulator) -> DataFrame:
-    """Apply ``acc`` per key in two phases; returns ``keys + result columns``."""
+def aggregate(df: DataFrame, keys: Sequence[str], acc: Accumulator, change: str | None = None) -> DataFrame:
+    """Apply ``acc`` per key in two phases; returns ``keys + result columns``.
+
+    In a table that changes, the column ``change`` is negative for rows that are taken
+    back; a key whose rows all went keeps a row of an empty aggregate."""
     keys = list(keys)
     key_ddl = _key_schema(df, keys)
     state_cols = [c.strip().split()[0] for c in acc.state_schema.split(",")]
@@ -115,8 +134,12 @@ def aggregate(df: DataFrame, keys: Sequence[str], acc: Accumulator) -> DataFrame
 
     def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield _batch(acc.partial(_frame(batch), keys), keys + state_cols, batch.select(keys).schema)
+            rows = _frame(batch)
+            gone = rows[change] < 0 if change else pd.Series(False, rows.index)
+            for part, taken_back in ((rows[~gone], False), (rows[gone], True)):
+                if len(part):
+                    states = acc.partial(part, keys)
+                    yield _batch(acc.retract(states, keys) if taken_back else states, keys + state_cols, batch.select(keys).schema)
 
     def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # States come sorted by key; only the last key of a batch can go on in the next.

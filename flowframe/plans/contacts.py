@@ -144,20 +144,31 @@ FROM p WHERE country IS NOT NULL AND tel IS NOT NULL
 """
 
 
-def count_max_changelog(contacts: DataFrame) -> DataFrame:
+def count_max_changelog(contacts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Count and maximum phone per country as an insert/update changelog in
-    id order (``+I`` first, then ``-U``/``+U`` pairs)."""
+    id order (``+I`` first, then ``-U``/``+U`` pairs).  ``earlier`` has the last
+    ``country, cnt, max_tel`` of contacts that came before, to go on from."""
     rows = fields(contacts).filter(F.col("country").isNotNull())
     scanned = keyed_scan(rows, ["country"], ["id"], number_segment(F.col("id"), ID_BLOCK),
                          running={"k": Running("count", F.lit(1)),
                                   "max_new": Running("max", F.col("tel")),
                                   "max_old": Running("max", F.col("tel"), inclusive=False)})
+    if earlier is not None:
+        scanned = (scanned.join(earlier, "country", "left")
+                   .withColumns({"k": F.col("k") + F.coalesce("cnt", F.lit(0)), "max_new": F.greatest("max_new", "max_tel"),
+                                 "max_old": F.greatest("max_old", "max_tel")}))
     k = F.col("k")
     return changelog(scanned, ["country"], "k",
                      {"cnt": k.cast("bigint"), "max_tel": F.col("max_new")},
                      {"cnt": (k - 1).cast("bigint"), "max_tel": F.col("max_old")})
 
 
+def countries_after(contacts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``country, cnt, max_tel`` of the contacts and those that came before."""
+    new = fields(contacts).filter(F.col("country").isNotNull()).select("country", F.lit(1).cast("long").alias("cnt"), F.col("tel").alias("max_tel"))
+    return new.unionByName(earlier).groupBy("country").agg(F.sum("cnt").alias("cnt"), F.max("max_tel").alias("max_tel"))
+
+
 def contact_changelog_count_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and maximum phone per country as an update changelog."""
     return count_max_changelog(_contacts(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowframe.operators.retract import contents, corrections
 from flowframe.operators.scan import adaptive_segment
 from flowframe.operators.windows import dynamic_sessions
 from flowframe.session import scratch_dir, written
@@ -48,20 +49,17 @@ def merge_bursts(max_gap_s: float = 600):
         cards = new.select("card").distinct()
         known = state["bursts"].join(cards, "card", "left_semi")
         after = written(_merged(known.unionByName(single), max_gap_s), "bursts")
-        reported = lambda bursts, change: bursts.where("transactions > 1").withColumn("change", F.lit(change))
-        changes = (reported(known, -1).unionByName(reported(after, 1)).groupBy(*after.columns).agg(F.sum("change").alias("change"))
-                   .where("change <> 0").withColumn("change", F.col("change").cast("int")))
+        changes = corrections(known.where("transactions > 1"), after.where("transactions > 1"))
         return changes, {"bursts": state["bursts"].join(cards, "card", "left_anti").unionByName(after), "seen": with_offsets(state["seen"], new)}
     return step
 
 
 def burst_cases(ledger: DataFrame, folder: str, max_gap_s: float = 600, limit: int = 5000) -> DataFrame:
     """The bursts that stand after all corrections; ``split`` where no amount reaches the limit but their sum does."""
-    log = run_steps(ledger.select("txn_id", "card", "amount", "direction", "ts"), merge_bursts(max_gap_s), folder, f"{BURST}, change int",
+    log = run_steps(ledger.select("txn_id", "card", "amount", "direction", "ts"), merge_bursts(max_gap_s), folder, f"{BURST}, change long",
                     {"bursts": BURST, "seen": RANGES})
-    columns = [c for c in log.columns if c != "change"]
     split = (F.coalesce("largest", F.lit(0)) < limit) & (F.greatest("money_in", "money_out") >= limit)
-    return log.groupBy(*columns).agg(F.sum("change").alias("stands")).where("stands > 0").select(*columns, split.alias("split"))
+    return contents(log).drop("copies").withColumn("split", split)
 
 
 def card_burst_cases(spark: SparkSession, tables_dir: str) -> DataFrame:

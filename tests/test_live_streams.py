@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import json
 import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from flowframe.plans import feeds, live_cards, live_purchases, live_sensors
+from flowframe.operators import accumulate
+from flowframe.operators.retract import aggregate_contents, contents, signed
+from flowframe.plans import contacts, feeds, live_cards, live_contacts, live_purchases, live_sensors
 from flowframe.sources.topic import RECORD_DDL
 from flowframe.streaming.batches import BatchLog, run_steps
 
@@ -206,3 +209,36 @@ def test_late_transactions_correct_bursts(spark, tmp_path, batches):
     got = live_cards.burst_cases(stream, str(tmp_path / "run")).collect()
     assert len(got) == len({tuple(r) for r in got})
     assert {(r[0], utc(r[1]), utc(r[2]), *r[3:]) for r in got} == bursts_one_by_one(rows)
+
+
+def made_up_contacts():
+    rng = random.Random(9)
+    return [(i, json.dumps({"name": "n", "tel": rng.choice([None, i * 37 % 100]), "addr": {"country": rng.choice("KLMNOPQ")}})) for i in range(40)]
+
+
+def test_changelog_of_a_stream_goes_on_after_a_stop(spark, tmp_path):
+    rows = made_up_contacts()
+    whole = contacts.count_max_changelog(spark.createDataFrame(rows, "id long, data string"))
+    first = cut(spark, str(tmp_path / "in"), rows[:13], "id long, data string", 1)
+    live_contacts.country_changelog(first, str(tmp_path / "run"))
+    spark.createDataFrame(rows[13:], "id long, data string").coalesce(1).write.parquet(str(tmp_path / "in" / "more"))
+    log = live_contacts.country_changelog(first, str(tmp_path / "run"))
+    assert sorted(map(tuple, log.collect()), key=str) == sorted(map(tuple, whole.select(log.columns).collect()), key=str)
+
+
+def test_aggregates_of_a_changelog_equal_those_of_its_final_table(spark, tmp_path):
+    rows = made_up_contacts()
+    stream = cut(spark, str(tmp_path / "in"), rows, "id long, data string", 4)
+    final = collections.defaultdict(list)
+    for _, data in rows:
+        final[json.loads(data)["addr"]["country"]].append(json.loads(data)["tel"])
+    countries = [(len(tels), max((t for t in tels if t is not None), default=None)) for tels in final.values()]
+    by_size = {n: [t for m, t in countries if m == n] for n, _ in countries}
+    got = live_contacts.country_sizes(stream, str(tmp_path / "run")).collect()
+    assert {r.contacts: (r.countries, r.max_tel) for r in got} == {n: (len(t), max(x for x in t if x is not None)) for n, t in by_size.items()}
+    log = signed(contacts.count_max_changelog(spark.createDataFrame(rows, "id long, data string")))
+    sums = aggregate_contents(contents(log, ["cnt", "max_tel"]), ["cnt"], "n", {"tel": "max_tel"}).collect()
+    taken_back = accumulate.aggregate(log.select("cnt", "max_tel", "change"), ["cnt"], accumulate.CountSum("max_tel", "n", "tel"), change="change").collect()
+    expected = {n: (len(t), sum(x for x in t if x is not None)) for n, t in by_size.items()}
+    assert {r.cnt: (r.n, r.tel) for r in sums} == expected
+    assert {r[0]: (r[1], r[2]) for r in taken_back if r[1]} == expected
