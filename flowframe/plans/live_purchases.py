@@ -8,8 +8,10 @@ timers or purchases, and a row or two for each shop.
 
 from __future__ import annotations
 
+import heapq
 import logging
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,3 +151,74 @@ def purchase_recent_max_stream(spark: SparkSession, tables_dir: str) -> DataFram
     rows = written(live_recent_max(read_table_stream(spark, tables_dir, "purchases"), scratch_dir(spark, "live-recent-max")), "recent-max")
     log.warning("purchase_recent_max_stream dropped %d late purchases", rows.where("late").count())
     return rows.where("NOT late").drop("late")
+
+
+# ---------------------------------------------------------------- leaderboard
+
+PLACE = "day date, place int, purchase_id long, op string, name string, takings decimal(22,2)"
+TAKINGS = "day date, name string, cents long"
+#: Purchases of one day that one task takes in order.
+BOARD_ROWS = 50_000
+
+
+def _log_places(n: int):
+    """For a stretch of a day's purchases and the takings before it, every change of the first ``n`` places."""
+    rank = lambda shop: (-shop[1], shop[0])
+
+    def log_places(purchases: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+        takings = dict(zip(before["name"], before["cents"].tolist()))
+        board = heapq.nsmallest(n, takings.items(), key=rank)
+        out = []
+        purchases = purchases.sort_values("purchase_id")
+        for purchase_id, name, cents in zip(purchases["purchase_id"].tolist(), purchases["name"], purchases["cents"].tolist()):
+            takings[name] = takings.get(name, 0) + cents
+            # Only a shop that loses takings can let in one from outside the board.
+            rivals = takings.items() if cents < 0 else [*(shop for shop in board if shop[0] != name), (name, takings[name])]
+            after = heapq.nsmallest(n, rivals, key=rank)
+            for place, shop in enumerate(after):
+                old = board[place] if place < len(board) else None
+                if shop != old:
+                    out += [(place + 1, purchase_id, "+I", *shop)] if old is None else [(place + 1, purchase_id, "-U", *old), (place + 1, purchase_id, "+U", *shop)]
+            board = after
+        log_rows = pd.DataFrame(out, columns=["place", "purchase_id", "op", "name", "cents"])
+        return log_rows.assign(day=purchases["day"].iloc[0] if len(purchases) else None)
+
+    return log_places
+
+
+def rank_shops(n: int = 2):
+    """A step for :func:`run_steps`: each purchase adds its price, in whole cents, to its shop's
+    takings of that day, and every place of the day's board that changes is logged.
+
+    A day's purchases are cut into stretches, which tasks work through side by side:
+    each begins with what all shops had taken before it.
+    """
+    def step(rows: DataFrame, state: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+        price = F.col("price").cast("double")
+        sold = (rows.where(price.isNotNull() & ~F.isnan(price) & (F.abs(price) != float("inf")))
+                .select(F.to_date("ts").alias("day"), "name", "purchase_id", (F.round(price, 2).cast("decimal(22,2)") * 100).cast("long").alias("cents")))
+        sold = written(sold.withColumn("part", adaptive_segment(sold, ["day"], F.col("purchase_id"), BOARD_ROWS)), "sold")
+        parts = sold.groupBy("day").agg(F.min("part").alias("first"), F.max("part").alias("last"))
+        known = state["takings"].join(parts, "day").withColumn("part", F.col("first") - 1)
+        sums = (sold.join(parts, "day").select("day", "name", "part", "last", "cents").unionByName(known.select("day", "name", "part", "last", "cents"))
+                .groupBy("day", "name", "part", "last").agg(F.sum("cents").alias("cents")))
+        in_order = Window.partitionBy("day", "name").orderBy("part")
+        # What a shop has taken holds for all stretches up to the next with a purchase of it.
+        until = F.coalesce(F.lead("part").over(in_order), F.col("last"))
+        before = written(sums.withColumns({"until": until, "cents": F.sum("cents").over(in_order)}).where("until > part")
+                         .select("day", "name", "cents", F.explode(F.sequence(F.col("part") + 1, "until")).alias("part")), "takings-before")
+        log_rows = (sold.groupBy("day", "part").cogroup(before.groupBy("day", "part"))
+                    .applyInPandas(_log_places(n), "day date, place int, purchase_id long, op string, name string, cents long"))
+        takings = sold.select("day", "name", "cents").unionByName(state["takings"]).groupBy("day", "name").agg(F.sum("cents").alias("cents"))
+        return log_rows.withColumn("takings", (F.col("cents") / F.lit(100).cast("decimal(3,0)")).cast("decimal(22,2)")).drop("cents"), {"takings": takings}
+    return step
+
+
+def live_leaderboard(purchases: DataFrame, folder: str, n: int = 2) -> DataFrame:
+    """The log of every change to the first ``n`` places of each day's board, over a stream of purchases."""
+    return run_steps(purchases.select("purchase_id", "ts", "name", "price"), rank_shops(n), folder, PLACE, {"takings": TAKINGS})
+
+
+def shop_leaderboard_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's two best-selling shops, as a log of every change to their places."""
+    return live_leaderboard(read_table_stream(spark, tables_dir, "purchases"), scratch_dir(spark, "leaderboard"))

@@ -242,3 +242,31 @@ def test_aggregates_of_a_changelog_equal_those_of_its_final_table(spark, tmp_pat
     expected = {n: (len(t), sum(x for x in t if x is not None)) for n, t in by_size.items()}
     assert {r.cnt: (r.n, r.tel) for r in sums} == expected
     assert {r[0]: (r[1], r[2]) for r in taken_back if r[1]} == expected
+
+
+def places_one_by_one(rows, n=2):
+    boards, takings, out = {}, collections.defaultdict(collections.Counter), []
+    for i, ts, name, price in rows:
+        if price is None or price != price:
+            continue
+        day = ts.date()
+        takings[day][name] += round(price * 100)
+        before, after = boards.get(day, []), sorted(((s, c / 100) for s, c in takings[day].items()), key=lambda x: (-x[1], x[0]))[:n]
+        for k, shop in enumerate(after):
+            if k >= len(before):
+                out.append((day, k + 1, i, "+I", *shop))
+            elif shop != before[k]:
+                out += [(day, k + 1, i, "-U", *before[k]), (day, k + 1, i, "+U", *shop)]
+        boards[day] = after
+    return out
+
+
+@pytest.mark.parametrize("batches, stretch", [(1, 50_000), (1, 7), (4, 7)])
+def test_leaderboard_as_if_read_one_by_one(spark, tmp_path, monkeypatch, batches, stretch):
+    monkeypatch.setattr(live_purchases, "BOARD_ROWS", stretch)
+    rng = random.Random(2)
+    # Made-up purchases around midnight, some with no price or money given back.
+    rows = [(i, T0 + dt.timedelta(minutes=rng.randint(-100, 60)), rng.choice("ABCD"), rng.choice([None, float("nan"), 0.0, 1.5, 2.25, 5.0, -4.0])) for i in range(80)]
+    stream = cut(spark, str(tmp_path / "in"), rows, live_purchases.PURCHASE, batches)
+    got = live_purchases.live_leaderboard(stream, str(tmp_path / "run")).collect()
+    assert sorted((r.day, r.place, r.purchase_id, r.op, r.name, float(r.takings)) for r in got) == sorted(places_one_by_one(rows))
