@@ -33,7 +33,7 @@ def read_topic(spark: SparkSession, topics: str | list[str], *, folder: str | No
     ``kafka`` holds connector options (``kafka.bootstrap.servers`` ...); reading
     starts at ``starting`` (earliest, latest or a JSON offset map) and a stream
     resumes from its checkpoint.  Without ``kafka`` the records come from
-    ``folder``.
+    ``folder``, which can only be read from its earliest record.
     """
     names = [topics] if isinstance(topics, str) else list(topics)
     if kafka:
@@ -42,6 +42,8 @@ def read_topic(spark: SparkSession, topics: str | list[str], *, folder: str | No
               .option("startingOffsets", starting).load())
         return df.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                          "key", "value")
+    if starting != "earliest":
+        raise ValueError(f"a folder of records can't be read from {starting!r}, only from 'earliest'")
     if streaming:
         df = spark.readStream.schema(RECORD_DDL).parquet(folder)
     else:

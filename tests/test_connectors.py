@@ -6,9 +6,10 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from flowframe.sources import declared, pulsar, sinks
+from flowframe.sources import declared, pulsar, sinks, topic
 
 
 def test_values_pandas_and_declared_csv(spark):
@@ -59,3 +60,16 @@ def test_generated_rows_and_stream_text_parts(spark):
     names = [n for d in os.listdir(out) for n in os.listdir(os.path.join(out, d)) if n.startswith("words-")]
     assert names and all(n.endswith(".txt") for n in names)
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["a", "b"]
+
+
+def test_fetched_results(spark):
+    df = spark.createDataFrame([(i, str(i)) for i in range(20)], "a long, b string").repartition(3)
+    assert sorted(map(tuple, sinks.fetch(df))) == sorted((i, str(i)) for i in range(20))
+    assert sorted(sinks.fetch(df, as_pandas=True)["a"]) == list(range(20))
+
+
+def test_folder_of_records_begins_at_its_earliest(spark, tmp_path):
+    spark.createDataFrame([("t", 0, 1, None, None, b"x"), ("u", 0, 1, None, None, b"y")], topic.RECORD_DDL).write.parquet(str(tmp_path / "t"))
+    assert [bytes(r.value) for r in topic.read_topic(spark, "t", folder=str(tmp_path / "t")).collect()] == [b"x"]
+    with pytest.raises(ValueError, match="latest"):
+        topic.read_topic(spark, "t", folder=str(tmp_path / "t"), starting="latest")

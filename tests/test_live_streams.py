@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowframe.operators import accumulate
 from flowframe.operators.retract import aggregate_contents, contents, signed
-from flowframe.plans import contacts, feeds, live_cards, live_contacts, live_purchases, live_sensors
+from flowframe.plans import contacts, feeds, live_cards, live_contacts, live_purchases, live_sensors, live_ticks, ticks
 from flowframe.sources.topic import RECORD_DDL
 from flowframe.streaming.batches import BatchLog, run_steps
 
@@ -270,3 +270,17 @@ def test_leaderboard_as_if_read_one_by_one(spark, tmp_path, monkeypatch, batches
     stream = cut(spark, str(tmp_path / "in"), rows, live_purchases.PURCHASE, batches)
     got = live_purchases.live_leaderboard(stream, str(tmp_path / "run")).collect()
     assert sorted((r.day, r.place, r.purchase_id, r.op, r.name, float(r.takings)) for r in got) == sorted(places_one_by_one(rows))
+
+
+def test_windows_of_live_ticks_equal_those_of_the_table(spark, tmp_path):
+    rng = random.Random(5)
+    # Made-up ticks, out of order, some late enough to join sessions of earlier batches.
+    rows = [(i, rng.choice(["a", "a", "b", None]), i * 10 - rng.choice([0, 0, 90]), rng.choice([None, 1, 5]), rng.choice([3, 12, 40])) for i in range(50)]
+    stream = cut(spark, str(tmp_path / "in"), rows, live_ticks.TICK, 4)
+    table = spark.createDataFrame(rows, live_ticks.TICK)
+    plain = lambda df, columns: sorted(map(tuple, df.select(columns).collect()), key=str)
+    windows = ticks.count_windows(table, 3)
+    assert plain(live_ticks.live_count_windows(stream, str(tmp_path / "windows"), 3), windows.columns) == plain(windows, windows.columns)
+    table.coalesce(1).write.parquet(str(tmp_path / "tables" / "ticks.parquet"))
+    sessions = ticks.tick_dynamic_session(spark, str(tmp_path / "tables"))
+    assert plain(live_ticks.live_sessions(stream, str(tmp_path / "sessions")), sessions.columns) == plain(sessions, sessions.columns)
