@@ -184,8 +184,8 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     Of pages with equal payloads of at least ``least_revisit_bytes`` the one with
     the smallest id is written, the others revisit it.  A null payload is empty.
-    Rows that repeat that id are all written; so is a row without an id.  Other
-    columns are ignored; no rows give no records.
+    Rows that repeat that id are all written; so is a row without an id.  Each row
+    is judged by its own payload, also where an id has several.  Other columns are ignored; no rows give no records.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("target_uri"), payload.alias("payload"))
@@ -194,12 +194,12 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     same = ["sha1", "payload_bytes"]
     first = (digests.where(F.col("payload_bytes") >= least_revisit_bytes).groupBy(*same)
              .agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id")).where("first_id < last_id"))
-    revisits = written(digests.join(first, same).where("page_id <> first_id").select("page_id", "first_id").distinct(),
+    revisits = written(digests.join(first, same).where("page_id <> first_id").select("page_id", *same, "first_id").distinct(),
                        "revisits")
     record = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
     return (rows.withColumn("sha1", F.unhex(F.sha1("payload")))
             .withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-            .join(revisits, "page_id", "left")
+            .join(revisits, ["page_id", *same], "left")
             .select(F.coalesce(record("page_id"), F.lit("urn:page:")).alias("record_id"), "target_uri",
                     record("first_id").alias("refers_to"), "sha1", "payload_bytes",
                     F.when(F.col("first_id").isNull(), F.col("payload")).otherwise(F.lit(b"")).alias("payload")))

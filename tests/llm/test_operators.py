@@ -181,6 +181,17 @@ def test_archives_keep_payloads_of_any_size(spark, tmp_path):
             assert (own[-1].record_type, own[-1].refers_to) == ("revisit", f"urn:page:{first}")
 
 
+def test_pages_with_a_repeated_id_keep_their_payloads(spark):
+    # Made-up pages: id 5 has a copy of page 3 and a payload of its own.
+    pages = spark.createDataFrame([(3, "u", "same"), (5, "u", "same"), (5, "u", "own"), (None, "u", "same"), (7, "u", "own")],
+                                  "page_id long, url string, html string")
+    got = warc.page_records(pages).collect()
+    assert sorted((r.record_id, r.refers_to or "", bytes(r.payload)) for r in got) == [
+        ("urn:page:", "", b"same"), ("urn:page:3", "", b"same"), ("urn:page:5", "", b"own"), ("urn:page:5", "urn:page:3", b""),
+        ("urn:page:7", "urn:page:5", b"")]
+    assert warc.page_records(pages.where("page_id < 0")).isEmpty()
+
+
 def test_poisson_mixture(spark):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 'b' ELSE 'a' END AS source",
                                           "'clash' AS copy_no")
