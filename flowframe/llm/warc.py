@@ -185,7 +185,8 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     Of pages with equal payloads of at least ``least_revisit_bytes`` the one with
     the smallest id is written, the others revisit it.  A null payload is empty.
     Rows that repeat that id are all written; so is a row without an id.  Each row
-    is judged by its own payload, also where an id has several.  Other columns are ignored; no rows give no records.
+    is judged by its own payload, also where an id has several.  Other columns are
+    ignored; no rows give no records.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("target_uri"), payload.alias("payload"))
