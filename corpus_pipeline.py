@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before kept, and the
 folder of tables, and returns what it keeps.  Between stages the documents are
 written, so a stage starts from files and a lost executor costs no earlier work.
+Every stage takes an empty table, missing and repeated ids, null texts and further
+columns, which all but the last pass on.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowframe.llm.exact_dedup import exact_copies
@@ -22,37 +24,47 @@ from flowframe.session import written
 from flowframe.tables import read_table
 
 
+def _as_one(docs: DataFrame) -> Column:
+    """The whole row in one column, so that no column of its own clashes with those of a stage."""
+    return F.struct(*[F.col(c) for c in docs.columns]).alias("doc")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled ones teach."""
+    """Drop documents without letters or in no language that the labelled ones teach.
+
+    Without labelled documents no language is known, and none stays.
+    """
     model = learn(docs.where(~held_out("doc_id")))
-    return docs.withColumn("_language", identify(model)("text")).where("NOT _language.rejected").drop("_language")
+    return docs.select(_as_one(docs), identify(model)("text").alias("found")).where("NOT found.rejected").select("doc.*")
 
 
-def _one_of_each(docs: DataFrame, copies: Callable[..., DataFrame]) -> DataFrame:
-    """The rows that ``copies`` keeps, the smallest id of each group, whether ids are missing or repeated.
+def _one_of_each(docs: DataFrame, copies: Callable[..., DataFrame], group: str) -> DataFrame:
+    """The row with the smallest id of each ``group`` that ``copies`` finds, whether ids are missing or repeated.
 
-    Every row gets a number of its own, in the order of the ids, that stands for its id.
+    While groups are looked for, every row has a number of its own for an id.
     """
-    order = [F.col("doc_id").asc_nulls_last(), F.col("_place")]
-    rows = written(docs.withColumn("_place", F.monotonically_increasing_id()).orderBy(*order).drop("_place")
-                   .withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    kept = copies(rows, id_col="_row").where("kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), _as_one(docs)), "numbered")
+    groups = copies(rows, id_col="row", text_col="doc.text").select(F.col("doc_id").alias("row"), group)
+    ids = rows.select("row", F.col("doc.doc_id").alias("doc_id"))
+    kept = (groups.join(ids, "row").groupBy(group)
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first")))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _one_of_each(docs, exact_copies)
+    """Keep one document of each text; null and empty texts are one text."""
+    return _one_of_each(docs, exact_copies, "keep_id")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return _one_of_each(docs, near_copies)
+    """Keep one document of each group that shares 80 % of its five-word shingles; texts without words all stay."""
+    return _one_of_each(docs, near_copies, "component_id")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that the sources come closer to equal shares, and shuffle them."""
-    return mix_sources(docs, repetition_rates(docs)).select(docs.columns)
+    return mix_sources(docs.select(_as_one(docs)), repetition_rates(docs), id_col="doc.doc_id", source_col="doc.source",
+                       text_col="doc.text").select("doc.*")
 
 
 def segmented(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
