@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +129,8 @@ class LanguageModel:
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text the number of its language (-1 without a letter), a score from 0 to 1, and whether it is rejected."""
+        if not self.languages:
+            return np.full(len(texts), -1), np.zeros(len(texts)), np.ones(len(texts), bool)
         bits, letters = self.entropies(texts)
         best = bits.argmin(axis=1)
         lowest = bits[np.arange(len(best)), best]
@@ -184,17 +186,19 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
           per_language: int = 1500) -> LanguageModel:
     """A model from about ``per_language`` labelled texts of each language, and a quarter as many to calibrate it.
 
-    The sample is set by a hash of the id.  Its size bounds the model, which is
-    small enough for the driver and every task.
+    The sample is set by a hash of the id and the text, so repeated rows are in it
+    together, and rows without an id apart.  Its size bounds the model, which is
+    small enough for the driver and every task.  Rows without a label or a text
+    teach nothing; from no others comes a model that knows no language.  Other
+    columns are ignored.
     """
     rows = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
-        (F.pmod(F.xxhash64(F.col(id_col), F.lit(7)), F.lit(10**9)) / 1e9).alias("place"))
-    counts = {r["lang"]: r["n"] for r in docs.where(F.col(lang_col).isNotNull())
-              .groupBy(F.col(lang_col).cast("string").alias("lang")).agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        raise ValueError("no labelled text to learn from")
+        (F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(7)), F.lit(10**9)) / 1e9).alias("place"))
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(counts)
+    if not languages:
+        return LanguageModel([], [])
     share = F.lit(0.0)
     for lang in languages:  # small languages give four fifths of their texts to the model
         share = F.when(F.col("lang") == lang, min(0.8, per_language / counts[lang])).otherwise(share)
@@ -205,24 +209,34 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     table = np.zeros((len(keys), len(languages)))
     table[at, np.searchsorted(languages, found["lang"].to_pylist())] = found["n"].to_numpy()
     model = _model(languages, keys, table)
-    held = rows.where((F.col("place") >= share) & (F.col("place") < share * 1.25)).select("lang", "text").toArrow()
-    _calibrate(model, held)
+    held = rows.where((F.col("place") >= share) & (F.col("place") < share * 1.25)).select("lang", "text")
+    _calibrate(model, held.mapInArrow(partial(_entropies, model), "lang string, bits array<double>").toArrow())
     return model
 
 
+def _entropies(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bits per character of each text with a letter under every language, beside its own one."""
+    for batch in batches:
+        first = 0
+        for texts in whole_texts(batch.column(1), 1 << 20):
+            bits, letters = model.entropies(texts)
+            yield pa.record_batch([batch.column(0).slice(first, len(texts)), pa.array(list(bits), pa.list_(pa.float64()))],
+                                  ["lang", "bits"]).filter(pa.array(letters > 0))
+            first += len(texts)
+
+
 def _calibrate(model: LanguageModel, held: pa.Table) -> None:
     """Set the score's scale to that with the best likelihood, and the bits beyond which a text is rejected.
 
+    held: what :func:`_entropies` gives for texts that the model was not fitted to.
     A language's limit lies a quarter of the way from its own texts to those of
     the other languages, which stand for languages that the model does not know.
     """
     model.most_bits = np.full(len(model.languages), np.inf)
     if not held.num_rows:
         return
-    found = [model.entropies(texts) for texts in whole_texts(held["text"].combine_chunks(), 1 << 20)]
-    bits, letters = (np.concatenate(x) for x in zip(*found))
+    bits = np.array(held["bits"].to_pylist())
     right = np.searchsorted(model.languages, held["lang"].to_pylist())
-    bits, right = bits[letters > 0], right[letters > 0]
     own = bits[np.arange(len(right)), right]
     scales = 2.0 ** np.arange(-2, 6)
     likelihood = [-(np.log(np.exp2(-s * (bits - own[:, None])).sum(axis=1))).sum() for s in scales]
@@ -239,7 +253,8 @@ def _calibrate(model: LanguageModel, held: pa.Table) -> None:
 def identify(model: LanguageModel) -> "callable":
     """A function from a text column to ``struct<lang, score, rejected>``.
 
-    lang is ``und``, with score 0 and rejected, if a text is null or has no letter.
+    lang is ``und``, with score 0 and rejected, if a text is null or has no letter,
+    or if the model knows no language.  Each row is judged alone, repeated or not.
     """
     names = pa.array([*model.languages, "und"])
 

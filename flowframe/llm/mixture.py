@@ -57,28 +57,31 @@ def poisson_limits(rate: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", source_col: str = "source",
-                seed: int = 1) -> DataFrame:
+                text_col: str = "text", seed: int = 1) -> DataFrame:
     """Each document as often as its draw says, in a random order over the whole result.
 
     rates: ``(source, rate)``.  The columns are those of ``docs`` and ``copy_no``,
-    from 1; a column of that name is replaced.  Rows that repeat an id are drawn
-    alike; so are all rows without an id.  A source that ``rates`` lacks is left
-    out.  No rows give no rows.
+    from 1; a column of that name is replaced.  Rows that repeat both id and text are
+    drawn alike; others, with or without an id, each for themselves.  A source that
+    ``rates`` lacks is left out.  No rows give no rows.
     """
-    others = [F.col(c) for c in docs.columns if c != "copy_no"]
-    draws = F.greatest(F.ceil(F.col("_rate") / _MOST_PER_DRAW), F.lit(1)).cast("int")
-    by_source = (rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate")).where("_rate > 0")
-                 .withColumn("_draws", draws)
-                 .withColumn("_limits", poisson_limits(F.col("_rate") / F.col("_draws"))))
-    uniform = lambda draw: (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed), draw), 11).cast("double")
+    # The whole row in one column: no column of docs can clash with those of the draw.
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "copy_no"]).alias("doc"),
+                       F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"),
+                       F.col(source_col).cast("string").alias("source"))
+    draws = F.greatest(F.ceil(F.col("rate") / _MOST_PER_DRAW), F.lit(1)).cast("int")
+    by_source = (rates.where("rate > 0").select(F.col("source").alias("of"), "rate", draws.alias("draws"))
+                 .withColumn("limits", poisson_limits(F.col("rate") / F.col("draws"))))
+    uniform = lambda draw: (F.shiftrightunsigned(F.xxhash64(F.col("row"), F.lit(seed), draw), 11).cast("double")
                             / F.lit(float(2**53)))
-    count = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0),
-                        lambda total, draw: total + F.size(F.filter("_limits", lambda limit: limit <= uniform(draw))))
-    copies = (docs.select(*others).join(by_source, F.col(source_col).cast("string").eqNullSafe(F.col("_source")))
-              .withColumn("_count", count).where("_count > 0")
-              .select(*others, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("copy_no")))
-    place = F.xxhash64(F.lit(seed), F.col(id_col), F.col("copy_no"))
-    return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
+    count = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0),
+                        lambda total, draw: total + F.size(F.filter("limits", lambda limit: limit <= uniform(draw))))
+    copies = (rows.join(by_source, F.col("source").eqNullSafe(F.col("of")))
+              .withColumn("count", count).where("count > 0")
+              .select("doc", "row", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy_no")))
+    place = F.xxhash64(F.lit(seed), F.col("row"), F.col("copy_no"))
+    return (copies.withColumn("place", place).repartition("place").sortWithinPartitions("place")
+            .select("doc.*", "copy_no"))
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

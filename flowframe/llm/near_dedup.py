@@ -67,10 +67,10 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, rows: int) -> Iterato
                 hashes = mix(hashes + values[:, i:bands * rows:rows])
             low, high = _digests(owner, shingles, sizes)
             ends = np.arange(0, count * bands + 1, bands, dtype=np.int32)
-            yield pa.record_batch([batch.column(0).slice(first, count), pa.array(sizes.astype(np.int64)), pa.array(low),
-                                   pa.array(high),
+            yield pa.record_batch([batch.column(0).slice(first, count), batch.column(2).slice(first, count),
+                                   pa.array(sizes.astype(np.int64)), pa.array(low), pa.array(high),
                                    pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64).ravel()))],
-                                  ["doc_id", "n_shingles", "set_low", "set_high", "bands"])
+                                  ["doc_id", "text_hash", "n_shingles", "set_low", "set_high", "bands"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -160,24 +160,27 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     documents of their own with that id; a row without an id is linked with
     nothing.  Other columns are ignored; no rows give no rows.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        F.xxhash64(F.col(text_col)).alias("text_hash"))
     rows = band_rows(percent)
     sketches = written(texts.mapInArrow(
         partial(_sketch, width=width, rows=rows),
-        "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>"), "sketches")
+        "doc_id long, text_hash long, n_shingles long, set_low long, set_high long, bands array<long>"), "sketches")
     equal = ["set_low", "set_high", "n_shingles"]
+    # Each distinct set has a number of its own, in the order of the ids, as documents may repeat an id.
     sets = written(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*equal)
-                   .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "distinct-sets")
+                   .agg(F.min(F.struct("doc_id", "text_hash", "bands")).alias("first"), F.count("*").alias("copies"))
+                   .select(*equal, "first.*", "copies").orderBy("doc_id", "text_hash")
+                   .withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
 
-    hashes = (sketches.select("doc_id", *equal, F.explode("bands").alias("bucket"))
-              .join(sets.select(F.col("id").alias("doc_id"), *equal), ["doc_id", *equal], "left_semi")
-              .select("bucket", F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")))
+    hashes = sets.select(F.explode("bands").alias("bucket"), "id", F.col("n_shingles").alias("n"))
     shared = hashes.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = written(hashes.join(shared, "bucket", "left_semi"), "bucket-members")
 
-    candidates = members.select(F.col("id").alias("doc_id")).distinct()
-    full = written(texts.join(candidates, "doc_id", "left_semi")
-                   .mapInArrow(partial(_shingles, width=width), "id long, shingles array<long>"), "candidate-sets")
+    candidates = sets.join(members.select("id").distinct(), "id", "left_semi").select("id", "doc_id", "text_hash")
+    full = written(texts.join(candidates, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+                   .select("id", "text").mapInArrow(partial(_shingles, width=width), "id long, shingles array<long>"),
+                   "candidate-sets")
     alone = (full.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
              .agg(F.min("id").alias("id"), F.max("id").alias("other")).where("id = other")
              .groupBy("id").agg(F.count("*").alias("own")))
@@ -187,8 +190,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     groups = written(sets.join(roots.withColumnRenamed("node", "id"), "id", "left")
                      .where("copies > 1 OR root IS NOT NULL")
-                     .select(*equal, F.coalesce("root", "id").alias("root")), "groups")
-    return (sketches.drop("bands").join(groups, equal, "left")
+                     .select(*equal, F.coalesce("root", "id").alias("id"))
+                     .join(sets.select("id", F.col("doc_id").alias("root")), "id").drop("id"), "groups")
+    return (sketches.drop("bands", "text_hash").join(groups, equal, "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept")))

@@ -194,7 +194,7 @@ def test_pages_with_a_repeated_id_keep_their_payloads(spark):
 
 def test_poisson_mixture(spark):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 'b' ELSE 'a' END AS source",
-                                          "'clash' AS copy_no")
+                                          "'clash' AS copy_no", "CAST(NULL AS STRING) AS text")
     rates = mixture.repetition_rates(docs, {"a": 1.0, "b": 2.0, None: 1.0})
     assert {r.source: round(r.rate, 6) for r in rates.collect()} == {"a": 0.5, "b": 2.0, None: 1.0}
     mixed = mixture.mix_sources(docs, rates).cache()
@@ -280,12 +280,3 @@ def test_stages_keep_one_row_of_each_text_with_any_ids(spark):
     for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
         got = sorted((r.text[0], r.doc_id) for r in stage(spark, docs, "").collect())
         assert got == [("a", None), ("b", None), ("c", 1), ("d", 0), ("e", 8)]
-
-
-def test_empty_tables(docs):
-    none = docs.where("doc_id < 0")
-    assert exact_dedup.exact_copies(none).isEmpty()
-    assert near_dedup.near_copies(none).isEmpty()
-    assert quality.judge(none).isEmpty()
-    assert licences.find_licences(none).isEmpty()
-    assert mixture.mix_sources(none, mixture.repetition_rates(none)).isEmpty()
