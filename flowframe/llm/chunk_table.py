@@ -27,6 +27,13 @@ def whole_texts(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[pa.Array
         first = last
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text begins and the last one ends, and the bytes of all in a row; for large strings, none null."""
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return ends - ends[0], np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
+
+
 def unused_character(texts: pa.Array) -> str:
     """A character that none of the texts has, to mark where chunks begin."""
     return next(c for c in map(chr, range(0x10FFFD, 0, -1)) if not pc.any(pc.match_substring(texts, c)).as_py())
@@ -39,25 +46,37 @@ Encode = Callable[[list[str]], list[list[int]] | tuple[np.ndarray, np.ndarray]]
 class KnownChunks:
     """Distinct chunks and their ids, which can serve one batch of texts after another.
 
-    Beyond ``most_bytes`` it begins anew, so its size doesn't depend on the texts."""
+    Beyond ``most_bytes`` it forgets those that no later batch had, or else all, so
+    its size doesn't depend on the texts."""
 
     def __init__(self, most_bytes: int = 32 << 20):
         self.most_bytes = most_bytes
-        self._clear()
-
-    def _clear(self) -> None:
         self.chunks, self.ends, self.ids = pa.array([], pa.large_string()), np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.met_again = np.zeros(0, bool)
+
+    def _size(self) -> int:
+        return self.chunks.nbytes + self.ends.nbytes + self.ids.nbytes + self.met_again.nbytes
+
+    def _keep(self, kept: np.ndarray) -> None:
+        sizes = np.diff(self.ends)
+        self.chunks, self.ids = self.chunks.filter(pa.array(kept)), self.ids[np.repeat(kept, sizes)]
+        self.ends = np.concatenate(([0], np.cumsum(sizes[kept])))
+        self.met_again = np.zeros(len(self.chunks), bool)
 
     def places(self, chunks: pa.Array, encode: Encode) -> np.ndarray:
         """Where the given distinct chunks are, once those that are new have been encoded."""
-        if self.chunks.nbytes + self.ends.nbytes + self.ids.nbytes > self.most_bytes:
-            self._clear()
+        if self._size() > self.most_bytes:
+            self._keep(self.met_again)
+            if self._size() > self.most_bytes // 2:  # hardly any room for new ones
+                self._keep(np.zeros(len(self.chunks), bool))
         at = pc.index_in(chunks, value_set=self.chunks)
         new, places = chunks.filter(at.is_null()), at.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.met_again[places[places >= 0]] = True
+        self.met_again = np.append(self.met_again, np.zeros(len(new), bool))
         places[places < 0] = len(self.chunks) + np.arange(len(new))
         sizes, ids = [np.zeros(0, np.int64)], [self.ids]
         for first in range(0, len(new), 5_000):  # a tokenizer's results take far more room than the ids
-            found = encode(new.slice(first, 5_000).to_pylist())
+            found = encode(new.slice(first, 5_000).to_numpy(zero_copy_only=False).tolist())
             if not isinstance(found, tuple):
                 n = np.fromiter(map(len, found), np.int64, len(found))
                 found = n, np.fromiter(chain.from_iterable(found), np.int32, int(n.sum()))
@@ -76,12 +95,27 @@ class ChunkTable:
     def __init__(self, marked: pa.Array, mark: str, encode: Encode,
                  known: KnownChunks | None = None):
         lists = pc.split_pattern(marked, pattern=mark)
-        self.counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+        counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
         filled = pc.not_equal(marked, "").to_numpy(zero_copy_only=False)
-        chunks = lists.flatten().filter(pa.array(np.repeat(filled, self.counts))).dictionary_encode()
-        self.counts[~filled] = 0
-        known = known or KnownChunks()
-        self.numbers = known.places(chunks.dictionary, encode)[chunks.indices.to_numpy()]
+        chunks = lists.flatten().filter(pa.array(np.repeat(filled, counts)))
+        self._number(chunks, np.where(filled, counts, 0), encode, known or KnownChunks())
+
+    @classmethod
+    def of_borders(cls, texts: pa.Array, begins: np.ndarray, encode: Encode, known: KnownChunks) -> ChunkTable:
+        """The chunks that begin with each text and at the given positions in the bytes of all texts in a row."""
+        ends, data = text_bytes(texts)
+        first = np.zeros(len(data) + 1, bool)
+        first[begins] = first[ends] = True
+        borders = np.flatnonzero(first)
+        chunks = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data))
+        table = cls.__new__(cls)
+        table._number(chunks, np.diff(np.searchsorted(borders, ends)), encode, known)
+        return table
+
+    def _number(self, chunks: pa.Array, counts: np.ndarray, encode: Encode, known: KnownChunks) -> None:
+        distinct = chunks.dictionary_encode()
+        self.counts = counts
+        self.numbers = known.places(distinct.dictionary, encode)[distinct.indices.to_numpy()]
         self.ends, self.ids = known.ends, known.ids
 
     def ids_with_end(self, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowframe.llm.chunk_table import ChunkTable, KnownChunks, unused_character, whole_texts
+from flowframe.llm.chunk_table import ChunkTable, KnownChunks, text_bytes, whole_texts
 from flowframe.session import scratch_dir
 from flowframe.tables import read_table
 
@@ -52,6 +53,23 @@ def marked_chunks(texts: pa.Array, start: str) -> pa.Array:
     return pc.replace_substring_regex(texts, f"([^{_SPACE}])([ \\n])([^{_SPACE}])", f"\\1{start}\\2\\3")
 
 
+#: White space beyond ASCII by its number of bytes in UTF-8, each character as one big-endian number.
+_WIDE_SPACES = {n: np.array([int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x10000)) if c.isspace() and len(c.encode()) == n])
+                for n in (2, 3)}
+
+
+def chunk_begins(data: np.ndarray) -> np.ndarray:
+    """The places of :func:`marked_chunks`, all of them, as positions in the UTF-8 bytes of texts in a row."""
+    space = (data == 32) | ((data >= 9) & (data <= 13)) | ((data >= 28) & (data <= 31))
+    for n, wide in _WIDE_SPACES.items():
+        at = np.flatnonzero(np.isin(data[:len(data) - n + 1], (wide >> 8 * (n - 1)).astype(np.uint8)))
+        at = at[np.isin(sum(data[at + k].astype(np.int64) << 8 * (n - 1 - k) for k in range(n)), wide)]
+        for k in range(n):
+            space[at + k] = True
+    gap = (data[1:-1] == 32) | (data[1:-1] == 10)
+    return 1 + np.flatnonzero(gap & ~space[:-2] & ~space[2:])
+
+
 #: A chunk that is one word: only its first token begins with the space or line break.
 _WORD = re.compile(r"[ \n]\S+")
 
@@ -68,10 +86,10 @@ class WordEncoder:
         self.begins[[i for token, i in ids.items() if token[0] in "ĠĊ"]] = True
 
     def __call__(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        is_word = np.array([_WORD.fullmatch(chunk) is not None for chunk in chunks])
-        joined = "".join([chunk for chunk, word in zip(chunks, is_word) if word])
+        words = [_WORD.fullmatch(chunk) is not None for chunk in chunks]
+        is_word = np.array(words)
         together, *others = self.library.encode_batch_fast(
-            [joined, *(chunk for chunk, word in zip(chunks, is_word) if not word)], add_special_tokens=False)
+            ["".join(compress(chunks, words)), *compress(chunks, ~is_word)], add_special_tokens=False)
         ids = np.array(together.ids, np.int32)
         begins = np.flatnonzero(self.begins[ids])
         sizes = np.zeros(len(chunks), np.int64)
@@ -110,8 +128,7 @@ def write_token_set(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         for batch in batches:
             done = 0
             for texts in whole_texts(batch.column(1)):
-                start = unused_character(texts)
-                table = ChunkTable(marked_chunks(texts, start), start, encoder, known)
+                table = ChunkTable.of_borders(texts, chunk_begins(text_bytes(texts)[1]), encoder, known)
                 ids, ends = table.ids_with_end(end_id)
                 yield pa.record_batch(
                     [batch.column(0).slice(done, len(texts)), pa.array(np.full(len(texts), shard, np.int32)),

@@ -162,6 +162,30 @@ def test_known_chunks_serve_later_batches(most_bytes):
     assert sorted(encoded) == (["", "a", "bc", "d"] if most_bytes > 1 else ["", "a", "a", "bc", "bc", "d"])
 
 
+def test_chunks_that_come_again_stay_known():
+    known, encoded = chunk_table.KnownChunks(most_bytes=3000), []
+
+    def encode(chunks):
+        encoded.append(set(chunks))
+        return [[int(chunk)] for chunk in chunks]
+
+    for numbers in (range(100), range(90, 150), range(85, 105)):
+        table = chunk_table.ChunkTable(pa.array(["|".join(map(str, numbers))], pa.large_string()), "|", encode, known)
+        assert table.ids_with_end(-1)[0].tolist() == [*numbers, -1]
+    assert encoded[2] == {str(k) for k in range(85, 105) if not 90 <= k < 100}
+
+
+def test_every_single_gap_between_words_begins_a_chunk():
+    texts = ["a b c\nd  e \n f", "", " é ß\u00a0 x\u3000 y \u2003z “q” \u1680", "\n", "\x1c a\t b\x85 c 漢 字 ", "à à", "x"]
+    ends, data = chunk_table.text_bytes(pa.array(["cut off", *texts], pa.large_string()).slice(1))
+    joined = "".join(texts)
+    assert (bytes(data), ends.tolist()) == (joined.encode(), [len("".join(texts[:k]).encode()) for k in range(len(texts) + 1)])
+    assert token_files.chunk_begins(data).tolist() == [
+        len(joined[:m.start()].encode()) for m in re.finditer(r"(?<=\S)[ \n](?=\S)", joined)]
+    for text in ("", " ", "a ", "a b"):
+        assert token_files.chunk_begins(np.frombuffer(text.encode(), np.uint8)).tolist() == [1] * (text == "a b")
+
+
 def test_archives_keep_payloads_of_any_size(spark, tmp_path):
     # Made-up pages; the longest takes many chunks.
     html = ["<p>a</p>", "", None, "é\r\n\r\nWARC/1.1\r\n" * 900, "<p>a</p>", "b" * 10_001]
