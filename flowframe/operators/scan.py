Word changelog: count words per file segment before shuffling

Symptom: word_count_changelog_files shuffled one row for every word in the text, 116 MB for a 0.01 GB table, only to number a word's occurrences.
Evidence: One stage wrote 66 MB, a row per occurrence with its word and file name twice. The totals that number the segments were counted in a second scan of the text and a shuffle of their own.
Fix: Occurrences are counted per word and file segment before the shuffle. The scan runs over these counts, and each count then unfolds into its changelog rows, still spread by word and segment.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 621 -> 417 s, shuffle 1.21 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.33 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 419 -> 101 MB; at 6 GB of input CPU 2633 -> 1536 s, shuffle 7.27 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.80 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 612 -> 399 s, shuffle 1.21 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.33 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 419 -> 101 MB.

@@ -97,9 +97,9 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment
     # fields as equal, so the join below is null-safe and still a plain
     # equi-join whose partitioning matches the window's.
     if KEY in df.columns and SEG in df.columns:
-        # Output of an earlier scan kept with ``keep_segments``: its rows are
-        # already partitioned by these very columns, so this scan adds no
-        # shuffle of the rows.
+        # Output of an earlier scan kept with ``keep_segments``, or rows grouped
+        # by these very columns: they are already partitioned by them, so this
+        # scan adds no shuffle of the rows.
         d = df
     else:
         key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)

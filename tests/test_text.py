@@ -69,6 +69,30 @@ def test_word_changelog_laws(spark):
     assert final == {"a": 3, "b": 1, "b,": 1}
 
 
+def test_word_changelog_with_repeated_missing_and_far_lines(spark):
+    # Made-up lines: two files, several segments of one file, the same line
+    # twice, and lines without text, file name or number.
+    far = 3 * text.LINES_PER_SEGMENT
+    rows = [("a.txt", 1, "x y x"), ("a.txt", 1, "x y x"), ("a.txt", far, "x z"), ("b.txt", 2, "y x"),
+            ("b.txt", 3, None), ("b.txt", 4, " "), (None, 5, "x x"), ("b.txt", None, "y Y"), ("b.txt", None, "y")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    expected = []
+    for word, n in collections.Counter(w for _, _, s in rows for w in (s or "").split()).items():
+        expected.append((word, 1, "+I", 1))
+        for k in range(2, n + 1):
+            expected += [(word, k - 1, "-U", 2 * k - 2), (word, k, "+U", 2 * k - 1)]
+    log = text.running_word_changelog(lines).select("word", "count", "op", "seq")
+    assert sorted(map(tuple, log.collect())) == sorted(expected)
+    assert text.running_word_changelog(lines.limit(0)).count() == 0
+
+
+def test_words_are_counted_before_they_are_shuffled(spark):
+    log = text.running_word_changelog(lines_table(spark, ["a b a"]))
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    shuffled = [part for part in plan.split("Exchange hashpartitioning")[1:] if "posexplode" in part]
+    assert shuffled and all("partial_count" in part.split("posexplode")[0] for part in shuffled)
+
+
 def test_word_count_files_written_with_names(spark):
     folder = tables(spark, text_lines=lines_table(spark, ["x y x", "  ", "Y"]))
     got = {r.word: r["count"] for r in text.word_count_files(spark, folder).collect()}
