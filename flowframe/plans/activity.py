@@ -227,7 +227,11 @@ def churn_features(log: DataFrame) -> DataFrame:
 
     Nothing at or after a listener's first cancellation is counted, so a model
     never sees what it is to predict.  Repeated rows count once."""
-    rows = log.filter(F.col("user_id").rlike(r"\P{IsWhite_Space}")).distinct()
+    # Texts that no feature reads only tell rows apart: their digest does that
+    # too, and far less is shuffled to find the repeated rows.
+    unread = [c for c, t in log.dtypes if t == "string" and c not in ("user_id", "page", "artist")]
+    rows = (log.filter(F.col("user_id").rlike(r"\P{IsWhite_Space}"))
+               .withColumn("__unread", T.digest(*map(F.col, unread))).drop(*unread).distinct())
     cut_offs = (rows.filter(F.col("page") == "Cancellation Confirmation")
                     .groupBy("user_id").agg(F.min("ts").alias("cut_off")))
     before = F.col("cut_off").isNull() | (F.col("ts") < F.col("cut_off"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowframe.operators import accumulate
 from flowframe.operators.scan import adaptive_segment
-from flowframe.plans import contacts, ledger, purchases
+from flowframe.plans import activity, contacts, ledger, purchases
 from tests.helpers import tables
 
 # Made-up texts that a careless CSV writer or reader changes.
@@ -39,6 +39,27 @@ def test_large_integers_are_summed_exactly_beside_nulls(spark):
     assert {tuple(r) for r in got} == {("a", 2, big), ("b", 1, None), (None, 2, 3)}
 
 
+def test_churn_table_counts_repeated_rows_once_and_near_repeats_apart(spark):
+    # Made-up listeners: rows that are equal, or differ only in one text, in a
+    # null against an empty text, or in where one text ends and the next begins.
+    day = 86_400_000
+
+    def row(user="u", ts=day, page="NextSong", first="Al", level="free", song="s", artist="a", length=2.0, place="p"):
+        return ts, user, 1, 1, first, level, page, song, artist, length, 200, place
+
+    rows = [row(), row(), row(song="t"), row(song=None), row(song=""), row(song=None), row(place="q"),
+            row(first="Alf", level="ree"), row(page="Thumbs Up", artist=None, length=None),
+            row("gone", day), row("gone", 2 * day, "Cancellation Confirmation"), row("gone", 3 * day),
+            row("at once", day, "Cancellation Confirmation"), row(" "), row(""), row(None)]
+    log = spark.createDataFrame(rows, "ts long, user_id string, session_id long, item_in_session int, "
+                                      "first_name string, level string, page string, song string, artist string, "
+                                      "length double, status int, location string")
+    assert {tuple(r) for r in activity.churn_features(log).collect()} == {
+        ("u", False, 7, 1, 1, 6, 1, 12.0, 1, 0, 0), ("gone", True, 1, 1, 1, 1, 1, 2.0, 0, 0, 0),
+        ("at once", True, 0, 0, 0, 0, 0, 0.0, 0, 0, 0)}
+    assert activity.churn_features(log.limit(0)).count() == 0
+
+
 def test_dense_and_spread_keys_are_both_split(spark):
     spread = spark.range(3000).select(F.lit("spread").alias("k"), (F.col("id") * 1000).alias("t"))
     dense = spark.range(2900).select(F.lit("dense").alias("k"), F.col("id").alias("t"))
