@@ -98,16 +98,6 @@ def byte_length(text: Column) -> Column:
     return F.octet_length(text)
 
 
-def digest(*texts: Column) -> Column:
-    """128 bits of the SHA-256 of several texts: equal where each text, or its
-    absence, is equal.
-
-    Each text stands behind its length and a null is marked, so that neither
-    "ab", "c" and "a", "bc" nor null and an empty text get the same digest."""
-    marked = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
-    return F.unhex(F.left(F.sha2(F.concat(*marked), 256), F.lit(32)))
-
-
 def lower_unicode(text: Column) -> Column:
     """Full Unicode lower-casing, independent of any locale."""
     return F.lower(text)
