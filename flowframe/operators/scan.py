Word changelog: number the counted words with one window, without a join

Symptom: word_count_changelog_files shuffled its word counts more than needed, and on a large table its tasks took a little more memory than when single words were shuffled.
Evidence: On 2.5 million lines the largest task took 447 MB, against 420 MB before words were counted first. Each segment had one row only, yet the scan summed these rows up again and joined the sums back to them.
Fix: keyed_scan can be told that rows already sum up their segments. It then runs one window per key over these few rows and deals them out by key and segment, so a common word still unfolds in many tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 621 -> 417 s, shuffle 1.21 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.33 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 419 -> 101 MB; at 6 GB of input CPU 2633 -> 1536 s, shuffle 7.27 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.80 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 612 -> 399 s, shuffle 1.21 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.33 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 419 -> 101 MB.

@@ -79,7 +79,8 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column,
                lag_cols: Sequence[str] = (), lags: int = 1, lag_prefix: str = "prev",
                running: dict[str, Running] | None = None,
-               descending: bool = False, keep_segments: bool = False) -> DataFrame:
+               descending: bool = False, keep_segments: bool = False,
+               summed_up: bool = False) -> DataFrame:
     """Add lag columns and running aggregates per key, in ``order``.
 
     ``order`` must be unique within a key (add an id to break ties).  For
@@ -89,17 +90,28 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment
     which turns lags into leads.  Null keys form their own group.
     ``keep_segments`` keeps the key and segment columns so that a following
     scan in the same order reuses the partitioning instead of shuffling again.
+    ``summed_up`` says that no segment of a key has more than one row, as after
+    grouping by both, and allows running aggregates only.  These rows are few
+    enough to be ordered per key themselves, without summaries and a join; then
+    they are dealt out by key and segment.
     """
     keys, order, lag_cols = list(keys), list(order), list(lag_cols)
     running = dict(running or {})
+    if summed_up:
+        if lag_cols or keep_segments:
+            raise ValueError("rows that sum up their segments take running aggregates only")
+        by_key = Window.partitionBy(*keys).orderBy(*_order(order, descending))
+        totals = {name: _local_agg(r.kind, r.value, by_key.rowsBetween(
+            Window.unboundedPreceding, Window.currentRow if r.inclusive else -1)) for name, r in running.items()}
+        return df.withColumns(totals).repartition(*keys, segment)
     n = lags if lag_cols else 0
     # The key travels as one struct column: struct equality treats null
     # fields as equal, so the join below is null-safe and still a plain
     # equi-join whose partitioning matches the window's.
     if KEY in df.columns and SEG in df.columns:
-        # Output of an earlier scan kept with ``keep_segments``, or rows grouped
-        # by these very columns: they are already partitioned by them, so this
-        # scan adds no shuffle of the rows.
+        # Output of an earlier scan kept with ``keep_segments``: its rows are
+        # already partitioned by these very columns, so this scan adds no
+        # shuffle of the rows.
         d = df
     else:
         key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowframe.functions import text as T
 from flowframe.operators.changelog import canal_json, changelog
-from flowframe.operators.scan import KEY, SEG, Running, keyed_scan
+from flowframe.operators.scan import Running, keyed_scan
 from flowframe.session import scratch_dir
 from flowframe.sources import files, topic
 from flowframe.tables import read_table
@@ -81,13 +81,11 @@ def running_word_changelog(lines: DataFrame) -> DataFrame:
     shuffled.  A running sum of those counts says which numbers the
     occurrences of each segment have, so very common words are still numbered
     in parallel."""
-    seg = F.struct(F.col("file_name"), F.floor(F.col("line_no") / LINES_PER_SEGMENT))
-    counts = (token_occurrences(lines).withColumns({KEY: F.struct("word"), SEG: seg})
-              .groupBy(KEY, SEG).agg(F.count("*").alias("n")))
-    upto = keyed_scan(counts, ["word"], [SEG], F.col(SEG), running={"last": Running("sum", F.col("n"))},
-                      keep_segments=True)
-    ranked = upto.select(F.col(KEY)["word"].alias("word"),
-                         F.explode(F.sequence(F.col("last") - F.col("n") + 1, F.col("last"))).alias("k"))
+    block = F.floor(F.col("line_no") / LINES_PER_SEGMENT).alias("block")
+    counts = token_occurrences(lines).groupBy("word", "file_name", block).agg(F.count("*").alias("n"))
+    upto = keyed_scan(counts, ["word"], ["file_name", "block"], F.struct("file_name", "block"),
+                      running={"last": Running("sum", F.col("n"))}, summed_up=True)
+    ranked = upto.select("word", F.explode(F.sequence(F.col("last") - F.col("n") + 1, F.col("last"))).alias("k"))
     k = F.col("k")
     return changelog(ranked, ["word"], "k", {"count": k.cast("bigint")}, {"count": (k - 1).cast("bigint")})
 

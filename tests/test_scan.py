@@ -35,6 +35,19 @@ def test_scan_equals_windows(spark, rows, width):
     assert sorted(lead.select("id", "next_v").collect()) == sorted(ref_lead.collect())
 
 
+def test_scan_of_summed_up_segments_equals_windows(spark):
+    rows = [(k, i, None if i == 4 else i * i) for k in ("a", "b", None) for i in range(7)]
+    df = spark.createDataFrame(rows, "k string, block long, n long")
+    running = {"upto": Running("sum", F.col("n")), "before": Running("sum", F.col("n"), False),
+               "top": Running("max", F.col("n")), "c": Running("count", F.col("n"), False)}
+    for descending in (False, True):
+        plain = keyed_scan(df, ["k"], ["block"], F.col("block"), running=running, descending=descending)
+        out = keyed_scan(df, ["k"], ["block"], F.col("block"), running=running, descending=descending, summed_up=True)
+        assert out.columns == ["k", "block", "n", *running]
+        assert out.exceptAll(plain.select(out.columns)).isEmpty() and out.count() == len(rows)
+        assert "Join" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_global_scan_without_keys(spark):
     df = spark.createDataFrame([(i, (i * 7) % 11) for i in range(50)], "id long, v long")
     out = keyed_scan(df, [], ["id"], number_segment(F.col("id"), 6),
